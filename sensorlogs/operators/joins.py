@@ -1,0 +1,26 @@
+"""Join helpers: broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Largest row count of a lookup-like side that may be broadcast. The lookups here are
+# a few narrow columns, so this bounds the broadcast at roughly 100 MB. Override with
+# the session setting ``sensorlogs.broadcast.maxRows``.
+DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_max_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get("sensorlogs.broadcast.maxRows", str(DEFAULT_BROADCAST_MAX_ROWS)))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count is a real job over the (small) side, so the decision rests on a
+    measured size rather than an estimate. Beyond the bound the side is returned
+    unmarked and the join shuffles both sides, with adaptive skew splitting.
+    """
+    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
+    return F.broadcast(df) if df.count() <= limit else df
