@@ -436,3 +436,48 @@ FROM v JOIN newest n ON v.name = n.file_name
 SEARCH_LOG_LINES = """
 SELECT file_name, line_no, value FROM log_lines WHERE contains(lower(value), lower('bus reset'))
 """
+
+LINES_OF_FILES = """
+SELECT file_name, value FROM log_lines
+"""
+
+WIRING_ROWS = """
+SELECT equipment_id, sensor_id FROM equipment_sensors
+"""
+
+EQUIPMENT_ROWS = """
+SELECT equipment_id, code, group_name FROM equipment
+"""
+
+BACKFILLED_DAYS = "WITH " + ENRICHED_CTE + """
+SELECT equipment_id, code, group_name, sensor_id, event_timestamp, temperature, vibration, event_date
+FROM enriched WHERE event_date BETWEEN DATE '2026-01-05' AND DATE '2026-01-11'
+"""
+
+READINGS_OF_EQUIPMENT_ONE_CODE = "WITH " + ENRICHED_CTE + """
+SELECT equipment_id, code, group_name, sensor_id, event_timestamp, temperature, vibration, event_date
+FROM enriched
+WHERE lower(code) = (SELECT lower(min(trim(code))) FROM equipment WHERE equipment_id = 1)
+"""
+
+NOTIFICATIONS_BY_MESSAGE = """
+SELECT DISTINCT message_id, bucket, name, generation, size, content_type, content_encoding,
+       time_created AT TIME ZONE 'UTC' AS time_created, published_at AT TIME ZONE 'UTC' AS published_at
+FROM file_arrivals
+"""
+
+TEMPERATURE_ALERTS = "WITH RECURSIVE " + ENRICHED_CTE + """
+, cand AS (
+  SELECT equipment_id, sensor_id, event_timestamp AS t, max(temperature) AS temperature
+  FROM enriched WHERE event_timestamp IS NOT NULL AND temperature > 120.0 GROUP BY 1, 2, 3
+), alerts AS (
+  SELECT equipment_id, sensor_id, min(t) AS t FROM cand GROUP BY 1, 2
+  UNION ALL
+  SELECT c.equipment_id, c.sensor_id, min(c.t)
+  FROM alerts a JOIN cand c ON c.equipment_id = a.equipment_id AND c.sensor_id = a.sensor_id
+   AND c.t >= a.t + INTERVAL 900 SECONDS
+  GROUP BY 1, 2
+)
+SELECT a.equipment_id, a.sensor_id, a.t AS alert_time, c.temperature
+FROM alerts a JOIN cand c ON c.equipment_id = a.equipment_id AND c.sensor_id = a.sensor_id AND c.t = a.t
+"""

@@ -1,0 +1,82 @@
+"""Per-key state machines for ``applyInPandasWithState``.
+
+Both keep, per key, the distinct event times seen so far (microseconds since the
+epoch) with a small per-time payload, so lines may arrive in any order -- however
+late -- and the emitted result is always the one the full history defines. Each call
+re-emits the key's complete current result; the sink replaces the key's rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+ALERT_STATE_SCHEMA = "times array<bigint>, temps array<double>"
+ALERT_OUTPUT_SCHEMA = "equipment_id bigint, sensor_id bigint, alert_us bigint, temperature double"
+
+EPISODE_STATE_SCHEMA = "times array<bigint>, counts array<bigint>"
+EPISODE_OUTPUT_SCHEMA = ("equipment_id bigint, start_us bigint, end_us bigint, "
+                         "failures bigint, readings bigint")
+
+
+def temperature_alerts(min_gap_us: int):
+    """State machine for alerts: candidates of a (machine, sensor) in time order; the
+    first is an alert, and a later one is an alert when it is at least ``min_gap_us``
+    after the previous alert. Same-time candidates count once, with their peak."""
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        peak: dict[int, float] = {}
+        if state.exists:
+            times, temps = state.get
+            peak = dict(zip(times, temps))
+        for pdf in batches:
+            grouped = pdf.groupby("t")["temperature"].max()
+            for t, v in grouped.items():
+                t = int(t)
+                peak[t] = max(peak.get(t, v), v)
+        times = sorted(peak)
+        state.update((times, [float(peak[t]) for t in times]))
+        alerts, last = [], None
+        for t in times:
+            if last is None or t >= last + min_gap_us:
+                alerts.append(t)
+                last = t
+        yield pd.DataFrame({"equipment_id": np.full(len(alerts), key[0], dtype="int64"),
+                            "sensor_id": np.full(len(alerts), key[1], dtype="int64"),
+                            "alert_us": np.array(alerts, dtype="int64"),
+                            "temperature": np.array([peak[t] for t in alerts], dtype="float64")})
+
+    return update
+
+
+def failure_episodes(max_gap_us: int):
+    """State machine for episodes: distinct failure times of a machine with their row
+    counts; a gap of more than ``max_gap_us`` starts a new episode."""
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        counts: dict[int, int] = {}
+        if state.exists:
+            times, ns = state.get
+            counts = dict(zip(times, ns))
+        for pdf in batches:
+            for t, n in pdf.groupby("t").size().items():
+                counts[int(t)] = counts.get(int(t), 0) + int(n)
+        times = sorted(counts)
+        state.update((times, [counts[t] for t in times]))
+        rows = []
+        for t in times:
+            if rows and t - rows[-1][1] <= max_gap_us:
+                rows[-1][1] = t
+                rows[-1][2] += 1
+                rows[-1][3] += counts[t]
+            else:
+                rows.append([t, t, 1, counts[t]])
+        yield pd.DataFrame({"equipment_id": np.full(len(rows), key[0], dtype="int64"),
+                            "start_us": np.array([r[0] for r in rows], dtype="int64"),
+                            "end_us": np.array([r[1] for r in rows], dtype="int64"),
+                            "failures": np.array([r[2] for r in rows], dtype="int64"),
+                            "readings": np.array([r[3] for r in rows], dtype="int64")})
+
+    return update
