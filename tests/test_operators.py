@@ -134,3 +134,27 @@ def test_hot_key_windows_are_split_by_day(spark):
     plan = with_previous(df, ["k"], "ts", ["f", "n"], ["v"])._jdf.queryExecution().executedPlan().toString()
     # The ordered window runs per (key, day), never over a whole key.
     assert "_bucket" in plan[plan.index("Window"):]
+
+
+def test_top_k_and_dense_rank_per_group_match_brute_force(spark):
+    from pyspark.sql import functions as F
+    from sensorlogs.operators.sequence import dense_rank_per_group, top_k_per_group
+    rnd = random.Random(6)
+    rows = [("hot" if rnd.random() < 0.5 else rnd.choice(["a", "b", None]), i, rnd.randint(0, 40))
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, id bigint, v bigint")
+    top = top_k_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 3, "id", buckets=16)
+    got = {(r["g"], r["rank"]): r["id"] for r in top.collect()}
+    want = {}
+    by = defaultdict(list)
+    for g, i, v in rows:
+        by[g].append((-v, i))
+    for g, items in by.items():
+        for rank, (_, i) in enumerate(sorted(items)[:3], start=1):
+            want[(g, rank)] = i
+    assert got == want
+    dense = {r["id"]: r["rank"] for r in dense_rank_per_group(df, ["g"], "v").collect()}
+    for g, items in by.items():
+        values = sorted({-nv for nv, _ in items}, reverse=True)
+        for nv, i in items:
+            assert dense[i] == values.index(-nv) + 1
