@@ -4,6 +4,10 @@ Both keep, per key, the distinct event times seen so far (microseconds since the
 epoch) with a small per-time payload, so lines may arrive in any order -- however
 late -- and the emitted result is always the one the full history defines. Each call
 re-emits the key's complete current result; the sink replaces the key's rows.
+
+Failure state is kept per machine *and day*, so no state entry grows beyond one day
+of seconds however busy a machine is. Alert state is kept per (machine, sensor) and
+holds only readings above the alert threshold.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ ALERT_STATE_SCHEMA = "times array<bigint>, temps array<double>"
 ALERT_OUTPUT_SCHEMA = "equipment_id bigint, sensor_id bigint, alert_us bigint, temperature double"
 
 EPISODE_STATE_SCHEMA = "times array<bigint>, counts array<bigint>"
-EPISODE_OUTPUT_SCHEMA = ("equipment_id bigint, start_us bigint, end_us bigint, "
+SEGMENT_OUTPUT_SCHEMA = ("equipment_id bigint, day int, start_us bigint, end_us bigint, "
                          "failures bigint, readings bigint")
 
 
@@ -51,9 +55,11 @@ def temperature_alerts(min_gap_us: int):
     return update
 
 
-def failure_episodes(max_gap_us: int):
-    """State machine for episodes: distinct failure times of a machine with their row
-    counts; a gap of more than ``max_gap_us`` starts a new episode."""
+def failure_day_segments(max_gap_us: int):
+    """State machine for one machine and one UTC day: the day's distinct failure
+    seconds (at most 86,400) with their row counts. Emits the day's segments: runs of
+    failures with gaps of at most ``max_gap_us``. Segments of neighbouring days are
+    joined into episodes downstream."""
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         counts: dict[int, int] = {}
@@ -74,6 +80,7 @@ def failure_episodes(max_gap_us: int):
             else:
                 rows.append([t, t, 1, counts[t]])
         yield pd.DataFrame({"equipment_id": np.full(len(rows), key[0], dtype="int64"),
+                            "day": np.full(len(rows), key[1], dtype="int32"),
                             "start_us": np.array([r[0] for r in rows], dtype="int64"),
                             "end_us": np.array([r[1] for r in rows], dtype="int64"),
                             "failures": np.array([r[2] for r in rows], dtype="int64"),

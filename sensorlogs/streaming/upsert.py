@@ -34,11 +34,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str],
-                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Makes every key present in ``updates`` hold exactly its rows in ``updates``."""
+                  buckets: int = DEFAULT_BUCKETS, bucket_by: Sequence[str] | None = None) -> None:
+    """Makes every key present in ``updates`` hold exactly its rows in ``updates``.
+
+    Rows are filed by a hash of ``bucket_by`` (default: the key), which must be a
+    subset of the key; filing by a coarser column keeps related keys together."""
     spark = updates.sparkSession
     keys = list(keys)
-    updates = updates.withColumn(BUCKET, key_bucket(keys, buckets))
+    updates = updates.withColumn(BUCKET, key_bucket(list(bucket_by or keys), buckets))
     if _exists(spark, path):
         touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
         existing = (spark.read.schema(updates.schema).parquet(path)
@@ -55,3 +58,12 @@ def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str],
 
 def read_upserted(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
+
+
+def read_keys(spark: SparkSession, path: str, keys: DataFrame, bucket_by: Sequence[str],
+              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Rows of the upserted table whose ``bucket_by`` values are in ``keys``, reading
+    only the buckets those values hash to."""
+    touched = [r[0] for r in keys.select(key_bucket(list(bucket_by), buckets)).distinct().collect()]
+    rows = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    return rows.join(keys.select(*bucket_by).distinct(), list(bucket_by), "left_semi")
