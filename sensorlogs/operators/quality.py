@@ -171,3 +171,17 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return (readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .withColumn("event_date", utc_date(F.col("event_timestamp")))
             .select(*cols, "event_date", "copies"))
+
+
+def shared_codes(equipment: DataFrame) -> DataFrame:
+    """Codes (compared ignoring case) registered under more than one equipment_id, so a
+    lookup of readings by code would mix machines."""
+    key = F.upper(F.col("code"))
+    per = equipment.groupBy(key.alias("code_key"), "equipment_id").agg(
+        F.count(F.lit(1)).alias("_records"), F.collect_set("code").alias("_spellings"))
+    return (per.groupBy("code_key")
+            .agg(F.sort_array(F.collect_list("equipment_id")).alias("equipment_ids"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("_spellings")))).cast("bigint").alias("spellings"),
+                 F.sum("_records").cast("bigint").alias("records"),
+                 F.count(F.lit(1)).alias("_machines"))
+            .where(F.col("_machines") >= 2).drop("_machines"))

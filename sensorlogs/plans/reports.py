@@ -276,3 +276,11 @@ def daily_upload_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return arrivals.upload_latency(t.file_arrivals, parsed_lines(t))
+
+
+def failure_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.failure_hour_profile(loaded_readings(spark, tables_dir))
+
+
+def shared_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.shared_codes(_t(spark, tables_dir).equipment)

@@ -481,3 +481,17 @@ TEMPERATURE_ALERTS = "WITH RECURSIVE " + ENRICHED_CTE + """
 SELECT a.equipment_id, a.sensor_id, a.t AS alert_time, c.temperature
 FROM alerts a JOIN cand c ON c.equipment_id = a.equipment_id AND c.sensor_id = a.sensor_id AND c.t = a.t
 """
+
+FAILURE_HOUR_PROFILE = "WITH " + ENRICHED_CTE + """
+, f AS (SELECT DISTINCT group_name, equipment_id, event_timestamp FROM enriched WHERE event_timestamp IS NOT NULL),
+per AS (SELECT group_name, CAST(hour(event_timestamp) AS INTEGER) AS hour_of_day, count(*) AS failures
+        FROM f GROUP BY 1, 2)
+SELECT group_name, hour_of_day, failures, failures / sum(failures) OVER (PARTITION BY group_name) AS share
+FROM per
+"""
+
+SHARED_CODES = """
+SELECT upper(code) AS code_key, list_sort(list(DISTINCT equipment_id)) AS equipment_ids,
+       count(DISTINCT code) AS spellings, count(*) AS records
+FROM equipment GROUP BY 1 HAVING count(DISTINCT equipment_id) >= 2
+"""

@@ -58,6 +58,8 @@ CASES = {
     "upload_latency": S.UPLOAD_LATENCY,
     "search_log_lines": S.SEARCH_LOG_LINES,
     "readings_by_equipment_code": S.READINGS_OF_EQUIPMENT_ONE_CODE,
+    "failure_hour_profile": S.FAILURE_HOUR_PROFILE,
+    "shared_codes": S.SHARED_CODES,
 }
 
 
