@@ -61,3 +61,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/sensorlogs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in the session's Python workers.
+
+    Jobs that run Python on executors (gzip decoding, file writers, streaming state
+    machines) reference functions of this package. The package is zipped once per
+    application on the driver and added with ``addPyFile``, which Spark distributes to
+    every executor, so nothing has to be installed on the cluster beforehand.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="sensorlogs-package-")
+    archive = shutil.make_archive(os.path.join(staging, "sensorlogs"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="sensorlogs")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

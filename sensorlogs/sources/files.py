@@ -19,6 +19,8 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlogs.session import ship_package
+
 SUMMARY_SCHEMA = "path string, lines long, bytes long"
 
 
@@ -83,6 +85,7 @@ def write_grouped_lines(lines: DataFrame, root: str, path_col: str, order_col: s
         if done:
             yield pd.DataFrame(done, columns=["path", "lines", "bytes"])
 
+    ship_package(lines.sparkSession)
     ordered = (lines.select(F.col(path_col), F.col(order_col), F.col(value_col))
                .repartition(F.col(path_col))
                .sortWithinPartitions(path_col, order_col))
@@ -115,6 +118,7 @@ def write_partition_files(df: DataFrame, root: str, render: Callable[[pd.DataFra
             f.write(tail, 0)
             yield pd.DataFrame([f.commit()], columns=["path", "lines", "bytes"])
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(write, SUMMARY_SCHEMA)
 
 
