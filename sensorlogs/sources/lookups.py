@@ -20,6 +20,7 @@ from sensorlogs.sources.files import run, write_partition_files
 CRLF = "\r\n"
 WIRING_COLUMNS = ("equipment_id", "sensor_id")
 EQUIPMENT_COLUMNS = ("equipment_id", "code", "group_name")
+EQUIPMENT_DDL = "equipment_id bigint, code string, group_name string"
 
 
 def _cell(v) -> str:
@@ -69,12 +70,19 @@ def write_equipment_json(equipment: DataFrame, root: str) -> tuple[int, int]:
                                      separator=("," + CRLF).encode()))
 
 
-def read_equipment(spark: SparkSession, path: str) -> DataFrame:
+def read_equipment(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The register: one row per array element, equipment_id bigint, code and
     group_name kept exactly as strings, extra fields carried after them. Fails on
-    malformed or truncated input."""
-    raw = (spark.read.option("multiLine", "true").option("mode", "FAILFAST")
-           .option("primitivesAsString", "false").json(path))
+    malformed or truncated input.
+
+    Without ``schema`` the fields are inferred, which costs one extra pass over the
+    files; passing the schema (for example ``EQUIPMENT_DDL``) skips that pass and
+    drops fields it does not name.
+    """
+    reader = spark.read.option("multiLine", "true").option("mode", "FAILFAST")
+    if schema is not None:
+        reader = reader.schema(schema)
+    raw = reader.json(path)
     present = set(raw.columns)
     fixed = [F.col("equipment_id").cast("bigint").alias("equipment_id") if "equipment_id" in present
              else F.lit(None).cast("bigint").alias("equipment_id")]

@@ -133,3 +133,17 @@ def test_gzip_streaming_matches_whole_decompression():
     from sensorlogs.sources.gzip import _lines
     assert list(_lines(blob)) == payload.decode().splitlines()
     assert not is_decodable(zlib.compress(payload))
+
+
+def test_equipment_json_with_declared_schema(spark, scratch):
+    from sensorlogs.sources.lookups import EQUIPMENT_DDL
+    os.makedirs(f"{scratch}/declared")
+    with open(f"{scratch}/declared/e.json", "w") as f:
+        f.write('[\r\n\t{"equipment_id": 7, "code": "0007", "group_name": null, "site": "north"}\r\n]\r\n')
+    back = read_equipment(spark, f"{scratch}/declared", EQUIPMENT_DDL)
+    assert back.columns == ["equipment_id", "code", "group_name"]
+    assert tuple(back.collect()[0]) == (7, "0007", None)
+    with open(f"{scratch}/declared/e.json", "w") as f:
+        f.write('[\r\n\t{"equipment_id": 7, "co')
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        read_equipment(spark, f"{scratch}/declared", EQUIPMENT_DDL).collect()
