@@ -111,3 +111,27 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends the loaded rows twice to a fresh day-partitioned location and reads it
+    back: an append never deduplicates, so every row is there twice."""
+    from sensorlogs.plans.readings import enriched_readings
+    target = f"{work_dir(spark, 'sink_append')}/equipment_logs"
+    rows = enriched_readings(Tables(spark, tables_dir)).select(*OUTPUT_COLUMNS)
+    for _ in range(2):
+        append_partitioned(rows, target, ["event_date"])
+    return read_equipment_logs(spark, target).select(*OUTPUT_COLUMNS)
+
+
+def sink_warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends the loaded rows to a named catalog table ``<database>.equipment_logs``
+    (created on first use, partitioned by event_date) and reads the table back."""
+    from sensorlogs.plans.readings import enriched_readings
+    root = work_dir(spark, "sink_warehouse_table")
+    database = "sensorlogs_" + root.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
+    name = f"{database}.equipment_logs"
+    append_table(enriched_readings(Tables(spark, tables_dir)).select(*OUTPUT_COLUMNS), name,
+                 partition_by=["event_date"])
+    return spark.table(name).select(*OUTPUT_COLUMNS)

@@ -284,3 +284,86 @@ def failure_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.shared_codes(_t(spark, tables_dir).equipment)
+
+
+# --- single fields of the line grammar -----------------------------------------------------
+
+def _field(spark: SparkSession, tables_dir: str, column) -> DataFrame:
+    return _t(spark, tables_dir).log_lines.select("file_name", "line_no", column)
+
+
+def extract_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw time token of every line ('' where the shape does not occur)."""
+    from sensorlogs.functions import grammar as G
+    return _field(spark, tables_dir, G.extract_token(F.col("value"), G.TIMESTAMP_PATTERN).alias("ts_token"))
+
+
+def extract_sensor_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The digits of the first ``sensor[...]`` of every line, leading zeros kept."""
+    from sensorlogs.functions import grammar as G
+    return _field(spark, tables_dir, G.extract_token(F.col("value"), G.SENSOR_PATTERN).alias("sensor_token"))
+
+
+def extract_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw temperature token of every line."""
+    from sensorlogs.functions import grammar as G
+    return _field(spark, tables_dir,
+                  G.extract_token(F.col("value"), G.TEMPERATURE_PATTERN).alias("temperature_token"))
+
+
+def extract_vibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw vibration token of every line."""
+    from sensorlogs.functions import grammar as G
+    return _field(spark, tables_dir,
+                  G.extract_token(F.col("value"), G.VIBRATION_PATTERN).alias("vibration_token"))
+
+
+def cast_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time token of every line as a UTC instant; NULL when absent or invalid."""
+    from sensorlogs.functions import grammar as G
+    return _field(spark, tables_dir, G.timestamp_field(F.col("value")).alias("event_timestamp"))
+
+
+def cast_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The temperature token of every line as a double; NULL when absent or not a number."""
+    from sensorlogs.functions import grammar as G
+    return _field(spark, tables_dir, G.temperature_field(F.col("value")).alias("temperature"))
+
+
+def cast_vibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vibration token of every line as a double; NULL when absent or not a number."""
+    from sensorlogs.functions import grammar as G
+    return _field(spark, tables_dir, G.vibration_field(F.col("value")).alias("vibration"))
+
+
+def coerce_sensor_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sensor token of every line as the 64-bit join key ('007' is 7; overflow NULL)."""
+    from sensorlogs.functions import grammar as G
+    return _field(spark, tables_dir, G.sensor_field(F.col("value")).alias("sensor_id"))
+
+
+# --- the enrichment, step by step ----------------------------------------------------------
+
+def join_sensor_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed reading joined to the sensor lookup (lines without a wired sensor
+    vanish; repeated lookup records multiply rows)."""
+    from sensorlogs.operators.enrich import enrich
+    t = _t(spark, tables_dir)
+    return enrich(parsed_lines(t), lookup(t))
+
+
+def project_equipment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The output projection: every equipment column once, the wiring list's
+    sensor_id, and the reading's time and measurements."""
+    return join_sensor_logs(spark, tables_dir).select(
+        "equipment_id", "code", "group_name", "sensor_id", "event_timestamp", "temperature", "vibration")
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registers cleaned_logs, equipment_sensors and equipment (twice, to show that
+    registering again replaces) and returns cleaned_logs read through its view."""
+    from sensorlogs.plans.sql import register_views as _register
+    t = _t(spark, tables_dir)
+    for _ in range(2):
+        _register(parse_lines(t.log_lines), t.equipment_sensors, t.equipment)
+    return spark.table("cleaned_logs")

@@ -495,3 +495,53 @@ SELECT upper(code) AS code_key, list_sort(list(DISTINCT equipment_id)) AS equipm
        count(DISTINCT code) AS spellings, count(*) AS records
 FROM equipment GROUP BY 1 HAVING count(DISTINCT equipment_id) >= 2
 """
+
+TIMESTAMP_TOKENS = r"""
+SELECT file_name, line_no,
+       regexp_extract(value, '([0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})', 1) AS ts_token
+FROM log_lines
+"""
+
+SENSOR_TOKENS = r"""
+SELECT file_name, line_no, regexp_extract(value, 'sensor\[([0-9]+)\]', 1) AS sensor_token FROM log_lines
+"""
+
+TEMPERATURE_TOKENS = r"""
+SELECT file_name, line_no,
+       regexp_extract(value, '(?s)temperature[ \t\n\x0B\f\r](-?[0-9]+.[0-9]+)', 1) AS temperature_token
+FROM log_lines
+"""
+
+VIBRATION_TOKENS = r"""
+SELECT file_name, line_no,
+       regexp_extract(value, '(?s)vibration[ \t\n\x0B\f\r](-?[0-9]+.[0-9]+)', 1) AS vibration_token
+FROM log_lines
+"""
+
+TIMESTAMPS_OF_LINES = "WITH " + PARSED_LINES_CTE + """
+SELECT file_name, line_no, event_timestamp FROM parsed
+"""
+
+TEMPERATURES_OF_LINES = "WITH " + PARSED_LINES_CTE + """
+SELECT file_name, line_no, temperature FROM parsed
+"""
+
+VIBRATIONS_OF_LINES = "WITH " + PARSED_LINES_CTE + """
+SELECT file_name, line_no, vibration FROM parsed
+"""
+
+SENSOR_KEYS_OF_LINES = "WITH " + PARSED_LINES_CTE + """
+SELECT file_name, line_no, sensor_id FROM parsed
+"""
+
+CLEANED_LOGS_VIEW = "WITH " + PARSED_LINES_CTE + """
+SELECT event_timestamp, sensor_id, temperature, vibration FROM parsed
+"""
+
+LOADED_READINGS_TWICE = "WITH " + ENRICHED_CTE + """
+SELECT equipment_id, code, group_name, sensor_id, event_timestamp, temperature, vibration, event_date
+FROM enriched
+UNION ALL
+SELECT equipment_id, code, group_name, sensor_id, event_timestamp, temperature, vibration, event_date
+FROM enriched
+"""

@@ -60,6 +60,17 @@ CASES = {
     "readings_by_equipment_code": S.READINGS_OF_EQUIPMENT_ONE_CODE,
     "failure_hour_profile": S.FAILURE_HOUR_PROFILE,
     "shared_codes": S.SHARED_CODES,
+    "extract_timestamp": S.TIMESTAMP_TOKENS,
+    "extract_sensor_id": S.SENSOR_TOKENS,
+    "extract_temperature": S.TEMPERATURE_TOKENS,
+    "extract_vibration": S.VIBRATION_TOKENS,
+    "cast_timestamp": S.TIMESTAMPS_OF_LINES,
+    "cast_temperature": S.TEMPERATURES_OF_LINES,
+    "cast_vibration": S.VIBRATIONS_OF_LINES,
+    "coerce_sensor_key": S.SENSOR_KEYS_OF_LINES,
+    "project_equipment_log": S.EQUIPMENT_LOG_ROWS,
+    "join_sensor_logs": S.EQUIPMENT_LOG_ROWS,
+    "register_views": S.CLEANED_LOGS_VIEW,
 }
 
 
