@@ -23,12 +23,14 @@ def quarantine_dropped_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     sensor has that id)."""
     sensor = grammar.sensor_field(F.col("value"))
     parsed = lines.select("file_name", "line_no", "value", sensor.alias("_sensor"))
-    known = lookup.where(F.col("sensor_id").isNotNull()).select(F.col("sensor_id").alias("_sensor"))
-    unknown = (parsed.where(F.col("_sensor").isNotNull()).join(known, "_sensor", "left_anti")
-               .select("file_name", "line_no", "value", F.lit("unknown_sensor").alias("reason")))
-    no_sensor = (parsed.where(F.col("_sensor").isNull())
-                 .select("file_name", "line_no", "value", F.lit("no_sensor").alias("reason")))
-    return no_sensor.unionByName(unknown)
+    # One row per known sensor, so the left join neither multiplies nor drops lines.
+    known = (lookup.where(F.col("sensor_id").isNotNull())
+             .select(F.col("sensor_id").alias("_sensor"), F.lit(True).alias("_known")).distinct())
+    reason = (F.when(F.col("_sensor").isNull(), F.lit("no_sensor"))
+              .when(F.col("_known").isNull(), F.lit("unknown_sensor")))
+    return (parsed.join(known, "_sensor", "left")
+            .select("file_name", "line_no", "value", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def parse_quality_by_file(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
