@@ -29,14 +29,18 @@ def _table_exists(spark: SparkSession, target: str) -> bool:
     return spark.catalog.tableExists(target)
 
 
-def _check_schema(spark: SparkSession, df: DataFrame, target: str) -> None:
-    """An append must not silently change an existing table's columns."""
+def _check_schema(spark: SparkSession, df: DataFrame, target: str, partition_by: list[str]) -> None:
+    """An append must not silently change an existing table's columns. Partition
+    columns are compared by name only: their type in a path table is inferred from
+    folder names (a table holding only the NULL partition reads it as a string)."""
     if not _table_exists(spark, target):
         return
     existing = spark.read.parquet(target) if is_path(target) else spark.table(target)
     want = {f.name: f.dataType for f in existing.schema.fields}
     have = {f.name: f.dataType for f in df.schema.fields}
-    if want != have:
+    same_names = set(want) == set(have)
+    same_types = all(want[c] == have[c] for c in have if c in want and c not in partition_by)
+    if not (same_names and same_types):
         raise ValueError(f"schema of {target} is {existing.schema.simpleString()}, "
                          f"not {df.schema.simpleString()}")
 
@@ -46,7 +50,7 @@ def append_partitioned(df: DataFrame, target: str, partition_by: list[str],
     """Adds ``df`` to ``target`` (created on first use), partitioned by ``partition_by``.
     Nothing is deduplicated: loading the same rows twice stores them twice."""
     spark = df.sparkSession
-    _check_schema(spark, df, target)
+    _check_schema(spark, df, target, partition_by)
     w = (df.hint("rebalance", *partition_by).write.mode("append").format(fmt)
          .options(**(options or {})).partitionBy(*partition_by))
     if is_path(target):
