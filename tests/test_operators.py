@@ -129,10 +129,10 @@ def test_approx_quantiles_within_stated_rank_error(spark):
             assert below <= (p + 0.01) * n and at_or_below >= (p - 0.01) * n
 
 
-def test_hot_key_windows_are_split_by_day(spark):
+def test_hot_key_windows_are_split_by_time_bucket(spark):
     df = spark.createDataFrame(_events(), "k bigint, ts timestamp, f string, n int, v double")
     plan = with_previous(df, ["k"], "ts", ["f", "n"], ["v"])._jdf.queryExecution().executedPlan().toString()
-    # The ordered window runs per (key, day), never over a whole key.
+    # The ordered window runs per (key, hour), never over a whole key.
     assert "_bucket" in plan[plan.index("Window"):]
 
 
