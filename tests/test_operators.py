@@ -158,3 +158,30 @@ def test_top_k_and_dense_rank_per_group_match_brute_force(spark):
         values = sorted({-nv for nv, _ in items}, reverse=True)
         for nv, i in items:
             assert dense[i] == values.index(-nv) + 1
+
+
+def test_session_start_matches_sorted_scan(spark):
+    from sensorlogs.operators.sequence import with_session_start
+    rnd = random.Random(8)
+    rows = []
+    for i in range(3000):
+        key = 1 if rnd.random() < 0.5 else rnd.randint(2, 20)
+        # Steps of 5 minutes make gaps of exactly 30 minutes common.
+        s = BASE + dt.timedelta(minutes=5 * rnd.randint(0, 4000))
+        e = s + dt.timedelta(minutes=5 * rnd.randint(0, 3))
+        rows.append((key, s, e, i))
+    df = spark.createDataFrame(rows, "k bigint, s timestamp, e timestamp, n int")
+    got = {r["n"]: r["sess"] for r in with_session_start(df, ["k"], "s", "e", 1800, "sess").collect()}
+    want = {}
+    by_key = defaultdict(list)
+    for k, s, e, n in rows:
+        by_key[k].append((s, e, n))
+    for items in by_key.values():
+        items.sort()
+        current, prev_end = None, None
+        for s, e, n in items:
+            if prev_end is None or (s - prev_end).total_seconds() > 1800:
+                current = s
+            want[n] = current
+            prev_end = e
+    assert got == want
