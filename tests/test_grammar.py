@@ -119,3 +119,16 @@ def test_result_does_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert r["s"] == int(dt.datetime(2026, 1, 5, 23, 30, tzinfo=UTC).timestamp())
     assert r["d"] == dt.date(2026, 1, 5)
+
+
+def test_same_rows_with_ansi_mode_off(spark, data_root):
+    from compare import spark_rows
+    from sensorlogs.sources.tables import Tables
+    lines = Tables(spark, f"{data_root}/odd").log_lines
+    on = sorted(spark_rows(parse_lines(lines)), key=str)
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off = sorted(spark_rows(parse_lines(lines)), key=str)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert on == off
