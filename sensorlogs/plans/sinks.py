@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlogs.schemas import EQUIPMENT_LOGS
+from sensorlogs.sources.files import path_exists
 
 
 def is_path(target: str) -> bool:
@@ -21,7 +22,10 @@ def is_path(target: str) -> bool:
 
 def _table_exists(spark: SparkSession, target: str) -> bool:
     if is_path(target):
+        if not path_exists(target):
+            return False
         try:
+            # A folder left without data files by a failed first write is no table yet.
             spark.read.parquet(target).schema
             return True
         except Exception:

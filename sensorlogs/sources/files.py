@@ -127,3 +127,9 @@ def run(summary: DataFrame) -> tuple[int, int]:
     row = summary.agg(F.count(F.lit(1)).alias("files"),
                       F.coalesce(F.sum("lines"), F.lit(0)).alias("lines")).collect()[0]
     return int(row["files"]), int(row["lines"])
+
+
+def path_exists(uri: str) -> bool:
+    """Whether a file or folder exists at ``uri`` (any filesystem pyarrow can reach)."""
+    fs, path = resolve(uri)
+    return fs.get_file_info(path).type != pafs.FileType.NotFound

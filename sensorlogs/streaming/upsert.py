@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlogs.session import ensure_checkpoint_dir
+from sensorlogs.sources.files import path_exists
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -26,11 +27,7 @@ def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return path_exists(path)
 
 
 def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str],
