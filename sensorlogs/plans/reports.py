@@ -46,18 +46,22 @@ def read_gzip_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_log_lines(spark: SparkSession, tables_dir: str, term: str = "bus reset") -> DataFrame:
+    """Raw lines containing ``term``, ignoring letter case."""
     return search.search_lines(_t(spark, tables_dir).log_lines, term)
 
 
 def level_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per UTC day and severity word (INFO, WARN, ERROR, CRITICAL or none)."""
     return quality.level_counts_by_day(_t(spark, tables_dir).log_lines)
 
 
 def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines occurring more than once in the same file, with first and last position."""
     return quality.repeated_log_lines(_t(spark, tables_dir).log_lines)
 
 
 def duplicate_upload_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose line sequences are identical to another file's."""
     return quality.duplicate_upload_content(_t(spark, tables_dir).log_lines)
 
 
@@ -71,24 +75,29 @@ def join_equipment_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_sensor_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wiring rows naming equipment that is not registered."""
     t = _t(spark, tables_dir)
     return quality.orphan_sensor_mappings(t.equipment_sensors, t.equipment)
 
 
 def equipment_without_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered equipment with no wired sensor."""
     t = _t(spark, tables_dir)
     return quality.equipment_without_sensors(t.equipment, t.equipment_sensors)
 
 
 def multi_mapped_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors wired to more than one piece of equipment."""
     return quality.multi_mapped_sensors(_t(spark, tables_dir).equipment_sensors)
 
 
 def conflicting_equipment_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equipment ids registered more than once, and whether the copies disagree."""
     return quality.conflicting_equipment_records(_t(spark, tables_dir).equipment)
 
 
 def shared_sensor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machines grouped into clusters linked by shared sensors."""
     return _components(_t(spark, tables_dir).equipment_sensors)
 
 
@@ -100,83 +109,103 @@ def loaded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_group_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and temperature/vibration levels per group and event day."""
     return stats.daily_group_stats(loaded_readings(spark, tables_dir))
 
 
 def equipment_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, sensors, failures and peaks per machine and event day."""
     return failures.equipment_daily_stats(loaded_readings(spark, tables_dir))
 
 
 def failure_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per failure (a machine's readings in one second) with its summary."""
     return failures.failure_events(loaded_readings(spark, tables_dir))
 
 
 def failure_counts_by_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per machine with first and last failure and failure days."""
     return failures.failure_counts_by_equipment(loaded_readings(spark, tables_dir))
 
 
 def top_failing_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten machines with the most failures."""
     return failures.top_failing_equipment(loaded_readings(spark, tables_dir))
 
 
 def time_between_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, shortest and longest gap between consecutive failures per machine."""
     return failures.time_between_failures(loaded_readings(spark, tables_dir))
 
 
 def failure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures grouped into episodes separated by more than 30 quiet minutes."""
     return failures.failure_episodes(loaded_readings(spark, tables_dir))
 
 
 def failure_rank_in_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense rank of machines by failures within their group."""
     return failures.failure_rank_in_group(loaded_readings(spark, tables_dir))
 
 
 def failure_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per failure, sensors that reported against sensors wired."""
     t = _t(spark, tables_dir)
     return failures.failure_completeness(enriched_readings(t), t.equipment_sensors)
 
 
 def co_failing_equipment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machine pairs of one group failing within a minute of each other."""
     return failures.co_failing_equipment_pairs(loaded_readings(spark, tables_dir))
 
 
 def hourly_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per UTC clock hour and group."""
     return stats.hourly_reading_counts(loaded_readings(spark, tables_dir))
 
 
 def group_equipment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and mean temperature at equipment, group and total level."""
     return stats.group_equipment_rollup(loaded_readings(spark, tables_dir))
 
 
 def temperature_percentiles_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank median and 95th percentile of temperature per group."""
     return stats.temperature_percentiles_by_group(loaded_readings(spark, tables_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based median and 95th percentile of temperature per group."""
     return stats.approx_temperature_quantiles(loaded_readings(spark, tables_dir))
 
 
 def temperature_vibration_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of temperature and vibration per group."""
     return stats.temperature_vibration_correlation(loaded_readings(spark, tables_dir))
 
 
 def temperature_zscore_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from their group's mean."""
     return stats.temperature_zscore_outliers(loaded_readings(spark, tables_dir))
 
 
 def temperature_trend_by_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares temperature slope per day for each machine."""
     return stats.temperature_trend_by_equipment(loaded_readings(spark, tables_dir))
 
 
 def normalized_group_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group stats after merging names that differ in case or surrounding blanks."""
     return stats.normalized_group_stats(loaded_readings(spark, tables_dir))
 
 
 def null_rates_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded rows per event day and how many lack temperature or vibration."""
     return stats.null_rates_by_day(loaded_readings(spark, tables_dir))
 
 
 def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct loaded rows with the number of copies of each."""
     return quality.dedupe_readings(loaded_readings(spark, tables_dir))
 
 
@@ -201,11 +230,13 @@ def readings_by_equipment_code(spark: SparkSession, tables_dir: str, code: str |
 
 
 def late_partition_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day, rows that arrived in files uploaded on a later day."""
     t = _t(spark, tables_dir)
     return quality.late_partition_updates(enriched_readings(t, carry=("file_name",)), t.file_arrivals)
 
 
 def parse_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file, lines lost to missing or unknown sensors and NULL fields, and rows loaded."""
     t = _t(spark, tables_dir)
     return quality.parse_quality_by_file(parsed_lines(t), lookup(t))
 
@@ -213,52 +244,64 @@ def parse_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- parsed lines ----------------------------------------------------------------
 
 def sensor_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's most recent reading."""
     return sensors.sensor_latest_reading(parsed_lines(_t(spark, tables_dir)))
 
 
 def rolling_sensor_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each temperature reading with its sensor's mean over the preceding hour."""
     return sensors.rolling_sensor_temperature(parsed_lines(_t(spark, tables_dir)))
 
 
 def sensor_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of more than seven days without readings from a sensor."""
     return sensors.sensor_reading_gaps(parsed_lines(_t(spark, tables_dir)))
 
 
 def vibration_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose vibration jumps by more than 15 from the sensor's previous one."""
     return sensors.vibration_jumps(parsed_lines(_t(spark, tables_dir)))
 
 
 def daily_hottest_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's three sensors with the highest peak temperature."""
     return sensors.daily_hottest_sensors(parsed_lines(_t(spark, tables_dir)))
 
 
 def top_sensors_by_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten sensors writing the most lines, with their share."""
     return sensors.top_sensors_by_lines(parsed_lines(_t(spark, tables_dir)))
 
 
 def heavy_hitter_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors writing at least 1% of all sensor-attributed lines."""
     return sensors.heavy_hitter_sensors(parsed_lines(_t(spark, tables_dir)))
 
 
 def temperature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per 10-degree temperature bin."""
     return stats.temperature_histogram(parsed_lines(_t(spark, tables_dir)))
 
 
 def approx_distinct_sensors_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct sensors reporting per UTC day."""
     return stats.approx_distinct_sensors_by_day(parsed_lines(_t(spark, tables_dir)))
 
 
 def unmapped_sensor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged sensor ids missing from the wiring list, with usage."""
     t = _t(spark, tables_dir)
     return sensors.unmapped_sensor_ids(parsed_lines(t), t.equipment_sensors)
 
 
 def silent_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wired sensors that never appear in a log line."""
     t = _t(spark, tables_dir)
     return sensors.silent_sensors(parsed_lines(t), t.equipment_sensors)
 
 
 def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file, readings older than a day at upload time."""
     t = _t(spark, tables_dir)
     return quality.late_rows_by_file(parsed_lines(t), t.file_arrivals)
 
@@ -266,23 +309,28 @@ def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- uploads ---------------------------------------------------------------------
 
 def dedupe_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per uploaded object version from at-least-once notifications."""
     return arrivals.dedupe_notifications(_t(spark, tables_dir).file_arrivals)
 
 
 def daily_upload_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads, bytes, gzip and empty uploads per day."""
     return arrivals.daily_upload_volume(_t(spark, tables_dir).file_arrivals)
 
 
 def upload_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plain upload version, notification delay and lag behind its newest reading."""
     t = _t(spark, tables_dir)
     return arrivals.upload_latency(t.file_arrivals, parsed_lines(t))
 
 
 def failure_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per group and UTC hour of day, with each hour's share."""
     return failures.failure_hour_profile(loaded_readings(spark, tables_dir))
 
 
 def shared_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equipment codes registered under more than one equipment id."""
     return quality.shared_codes(_t(spark, tables_dir).equipment)
 
 
