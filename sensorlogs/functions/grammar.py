@@ -57,18 +57,22 @@ def number_from_token(token: Column) -> Column:
 
 
 def timestamp_field(value: Column) -> Column:
+    """The line's event time: first timestamp shape, read as UTC; NULL if absent or invalid."""
     return timestamp_from_token(extract_token(value, TIMESTAMP_PATTERN))
 
 
 def sensor_field(value: Column) -> Column:
+    """The line's sensor id: digits of the first ``sensor[...]``; NULL if absent or too large."""
     return sensor_from_token(extract_token(value, SENSOR_PATTERN))
 
 
 def temperature_field(value: Column) -> Column:
+    """The line's temperature as a double; NULL if absent or not a number."""
     return number_from_token(extract_token(value, TEMPERATURE_PATTERN))
 
 
 def vibration_field(value: Column) -> Column:
+    """The line's vibration as a double; NULL if absent or not a number."""
     return number_from_token(extract_token(value, VIBRATION_PATTERN))
 
 

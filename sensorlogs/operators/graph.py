@@ -56,6 +56,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
 
 
 def shared_sensor_components(wiring: DataFrame) -> DataFrame:
+    """Each wired machine with its component (smallest member id) and component size."""
     nodes, edges = sensor_star_edges(wiring)
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))

@@ -12,6 +12,7 @@ DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_max_rows(spark: SparkSession) -> int:
+    """The session's broadcast row bound for lookup-like sides."""
     return int(spark.conf.get("sensorlogs.broadcast.maxRows", str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 

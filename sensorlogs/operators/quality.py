@@ -49,12 +49,14 @@ def parse_quality_by_file(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def orphan_sensor_mappings(wiring: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Distinct wiring pairs whose machine is not registered, with their row counts."""
     registered = equipment.select("equipment_id")
     return (wiring.join(registered, "equipment_id", "left_anti")
             .groupBy("equipment_id", "sensor_id").agg(F.count(F.lit(1)).alias("wiring_rows")))
 
 
 def equipment_without_sensors(equipment: DataFrame, wiring: DataFrame) -> DataFrame:
+    """Registered machines with no non-NULL sensor wired, with their record counts."""
     wired = wiring.where(F.col("sensor_id").isNotNull()).select("equipment_id")
     return (equipment.join(wired, "equipment_id", "left_anti")
             .groupBy("equipment_id").agg(F.count(F.lit(1)).alias("records")))
@@ -88,6 +90,7 @@ def conflicting_equipment_records(equipment: DataFrame) -> DataFrame:
 
 
 def repeated_log_lines(lines: DataFrame) -> DataFrame:
+    """(file, line text) pairs occurring twice or more, with first and last position."""
     return (lines.groupBy("file_name", "value")
             .agg(F.count(F.lit(1)).alias("occurrences"),
                  F.min("line_no").alias("first_line_no"),
@@ -140,6 +143,7 @@ def duplicate_upload_content(lines: DataFrame) -> DataFrame:
 
 def late_rows_by_file(parsed: DataFrame, arrivals: DataFrame,
                       late_after_seconds: int = 24 * 3600) -> DataFrame:
+    """Per uploaded file: upload time, timed lines, lines older than a day at upload, oldest event."""
     uploads = arrivals.groupBy(F.col("name").alias("file_name")).agg(
         F.min("time_created").alias("uploaded"))
     joined = parsed.join(uploads, "file_name", "inner")
@@ -161,6 +165,7 @@ def late_partition_updates(readings_with_file: DataFrame, arrivals: DataFrame) -
 
 
 def level_counts_by_day(lines: DataFrame) -> DataFrame:
+    """Lines per UTC event day and severity word (NULL when a line has none)."""
     day = utc_date(grammar.timestamp_field(F.col("value")))
     return (lines.groupBy(day.alias("day"), grammar.level_field(F.col("value")).alias("level"))
             .agg(F.count(F.lit(1)).alias("lines")))

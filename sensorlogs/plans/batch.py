@@ -93,6 +93,7 @@ def scan_equipment_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry: load one batch of log files into a table."""
     p = argparse.ArgumentParser(description="Load raw sensor log files into equipment_logs.")
     p.add_argument("input_uri")
     p.add_argument("equipment_sensors_uri")

@@ -17,6 +17,7 @@ from sensorlogs.sources.files import path_exists
 
 
 def is_path(target: str) -> bool:
+    """Whether ``target`` names a filesystem location rather than a catalog table."""
     return "/" in target or ":" in target
 
 

@@ -30,6 +30,7 @@ def register_views(readings: DataFrame, wiring: DataFrame, equipment: DataFrame)
 
 
 def equipment_log_sql(spark: SparkSession) -> DataFrame:
+    """Runs the enrichment statement over the registered views."""
     return spark.sql(EQUIPMENT_LOG_SQL)
 
 

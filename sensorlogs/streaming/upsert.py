@@ -23,6 +23,7 @@ DEFAULT_BUCKETS = 64
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
+    """Hash bucket of the key columns, the folder a key's rows are filed in."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
@@ -54,6 +55,7 @@ def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str],
 
 
 def read_upserted(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The upserted table's rows."""
     return spark.read.parquet(path).select(*columns)
 
 
