@@ -44,7 +44,10 @@ def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str],
         touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
         existing = (spark.read.schema(updates.schema).parquet(path)
                     .where(F.col(BUCKET).isin(touched)))
-        kept = existing.join(updates.select(*keys).distinct(), keys, "left_anti")
+        # NULL-safe key match: a NULL group is a real key.
+        replaced = updates.select(*[F.col(k).alias(f"_u{i}") for i, k in enumerate(keys)]).distinct()
+        match = [existing[k].eqNullSafe(replaced[f"_u{i}"]) for i, k in enumerate(keys)]
+        kept = existing.join(replaced, match, "left_anti")
         merged = kept.unionByName(updates)
     else:
         merged = updates

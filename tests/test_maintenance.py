@@ -73,3 +73,14 @@ def test_upsert_job_keeps_one_copy_per_name_with_latest_generation(spark, data_r
     latest = {r["name"]: r["g"] for r in arrivals.groupBy("name").agg(F.max("generation").alias("g")).collect()}
     for r in rows.select("name", "generation").distinct().collect():
         assert r["generation"] == latest[r["name"]]
+
+
+def test_upsert_by_key_replaces_null_keys_and_is_idempotent(spark, scratch):
+    from sensorlogs.streaming.upsert import upsert_by_key
+    schema = "g string, h bigint, n bigint"
+    path = f"{scratch}/u"
+    upsert_by_key(spark.createDataFrame([(None, 1, 1), ("a", 1, 1), ("a", 2, 5)], schema), path, ["g", "h"])
+    for _ in range(2):
+        upsert_by_key(spark.createDataFrame([(None, 1, 7), ("b", 1, 1)], schema), path, ["g", "h"])
+        got = sorted(map(tuple, spark.read.parquet(path).select("g", "h", "n").collect()), key=str)
+        assert got == sorted([(None, 1, 7), ("a", 1, 1), ("a", 2, 5), ("b", 1, 1)], key=str)
