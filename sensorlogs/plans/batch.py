@@ -37,13 +37,15 @@ def equipment_log(lines: DataFrame, wiring: DataFrame, equipment: DataFrame,
 
 def process_logs(spark: SparkSession, input_uri: str | list[str], equipment_sensors_uri: str,
                  equipment_uri: str, target: str, fmt: str | None = None,
-                 options: dict[str, str] | None = None) -> None:
+                 options: dict[str, str] | None = None, equipment_schema: str | None = None) -> None:
     """Loads the log files at ``input_uri`` into ``target`` (a path or table name),
     partitioned by event_date. Loading the same files again appends the same rows
-    again. With ``fmt`` the rows go through that connector format and ``options``."""
+    again. With ``fmt`` the rows go through that connector format and ``options``.
+    ``equipment_schema`` (e.g. ``sources.lookups.EQUIPMENT_DDL``) skips the schema
+    inference pass over a large asset register."""
     rows = equipment_log(read_log_files(spark, input_uri),
                          read_sensor_map(spark, equipment_sensors_uri),
-                         read_equipment(spark, equipment_uri))
+                         read_equipment(spark, equipment_uri, equipment_schema))
     if fmt is None:
         append_partitioned(rows, target, ["event_date"])
     else:
@@ -102,12 +104,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--format", default=None, help="connector format for the output table")
     p.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
                    help="connector option, e.g. temporaryGcsBucket=staging")
+    p.add_argument("--equipment-schema", default=None,
+                   help="DDL of the asset register, to skip schema inference")
     a = p.parse_args(argv)
     from sensorlogs.session import build_session
     spark = build_session("process-logs")
     opts = dict(o.split("=", 1) for o in a.option)
     process_logs(spark, a.input_uri, a.equipment_sensors_uri, a.equipment_uri, a.target,
-                 a.format, opts)
+                 a.format, opts, a.equipment_schema)
 
 
 if __name__ == "__main__":
