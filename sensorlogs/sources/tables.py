@@ -43,3 +43,11 @@ class Tables:
     @property
     def equipment_sensors(self) -> DataFrame:
         return self.read("equipment_sensors")
+
+
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts. A single parquet file becomes a glob that
+    matches only itself, because the source treats a plain path as its base folder."""
+    if path.endswith(".parquet") and not any(c in path for c in "*?[{"):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
