@@ -415,3 +415,8 @@ def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         _register(parse_lines(t.log_lines), t.equipment_sensors, t.equipment)
     return spark.table("cleaned_logs")
+
+
+def sensor_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC day: lines, lines without temperature or vibration, peak temperature."""
+    return sensors.sensor_daily_health(parsed_lines(_t(spark, tables_dir)))

@@ -545,3 +545,11 @@ UNION ALL
 SELECT equipment_id, code, group_name, sensor_id, event_timestamp, temperature, vibration, event_date
 FROM enriched
 """
+
+SENSOR_DAILY_HEALTH = "WITH " + PARSED_LINES_CTE + """
+SELECT sensor_id, CAST(event_timestamp AS DATE) AS day, count(*) AS lines,
+       count(*) FILTER (WHERE temperature IS NULL) AS no_temperature,
+       count(*) FILTER (WHERE vibration IS NULL) AS no_vibration,
+       max(temperature) AS temperature_max
+FROM parsed WHERE sensor_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY 1, 2
+"""

@@ -60,6 +60,7 @@ CASES = {
     "readings_by_equipment_code": S.READINGS_OF_EQUIPMENT_ONE_CODE,
     "failure_hour_profile": S.FAILURE_HOUR_PROFILE,
     "shared_codes": S.SHARED_CODES,
+    "sensor_daily_health": S.SENSOR_DAILY_HEALTH,
     "extract_timestamp": S.TIMESTAMP_TOKENS,
     "extract_sensor_id": S.SENSOR_TOKENS,
     "extract_temperature": S.TEMPERATURE_TOKENS,
