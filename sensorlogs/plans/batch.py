@@ -103,7 +103,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("target", help="output path or table name")
     p.add_argument("--format", default=None, help="connector format for the output table")
     p.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
-                   help="connector option, e.g. temporaryGcsBucket=staging")
+                   help="connector option, for example a staging location")
     p.add_argument("--equipment-schema", default=None,
                    help="DDL of the asset register, to skip schema inference")
     a = p.parse_args(argv)
