@@ -5,9 +5,9 @@ epoch) with a small per-time payload, so lines may arrive in any order -- howeve
 late -- and the emitted result is always the one the full history defines. Each call
 re-emits the key's complete current result; the sink replaces the key's rows.
 
-Failure state is kept per machine *and day*, so no state entry grows beyond one day
-of seconds however busy a machine is. Alert state is kept per (machine, sensor) and
-holds only readings above the alert threshold.
+Failure and alert state are kept per machine (and sensor) *and UTC day*, so no state
+entry grows beyond one day of seconds however busy a machine is; results that span
+days are derived downstream from the emitted day entries.
 """
 
 from __future__ import annotations
@@ -18,43 +18,12 @@ import numpy as np
 import pandas as pd
 
 ALERT_STATE_SCHEMA = "times array<bigint>, temps array<double>"
-ALERT_OUTPUT_SCHEMA = "equipment_id bigint, sensor_id bigint, alert_us bigint, temperature double"
 
 EPISODE_STATE_SCHEMA = "times array<bigint>, counts array<bigint>"
 SEGMENT_OUTPUT_SCHEMA = ("equipment_id bigint, day int, start_us bigint, end_us bigint, "
                          "failures bigint, readings bigint")
 
 
-def temperature_alerts(min_gap_us: int):
-    """State machine for alerts: candidates of a (machine, sensor) in time order; the
-    first is an alert, and a later one is an alert when it is at least ``min_gap_us``
-    after the previous alert. Same-time candidates count once, with their peak."""
-
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        peak: dict[int, float] = {}
-        if state.exists:
-            times, temps = state.get
-            peak = dict(zip(times, temps))
-        for pdf in batches:
-            grouped = pdf.groupby("t")["temperature"].max()
-            for t, v in grouped.items():
-                t = int(t)
-                peak[t] = max(peak.get(t, v), v)
-        times = sorted(peak)
-        state.update((times, [float(peak[t]) for t in times]))
-        alerts, last = [], None
-        for t in times:
-            if last is None or t >= last + min_gap_us:
-                alerts.append(t)
-                last = t
-        yield pd.DataFrame({"equipment_id": np.full(len(alerts), key[0], dtype="int64"),
-                            "sensor_id": np.full(len(alerts), key[1], dtype="int64"),
-                            "alert_us": np.array(alerts, dtype="int64"),
-                            "temperature": np.array([peak[t] for t in alerts], dtype="float64")})
-
-    return update
-
-
 def failure_day_segments(max_gap_us: int):
     """State machine for one machine and one UTC day: the day's distinct failure
     seconds (at most 86,400) with their row counts. Emits the day's segments: runs of
@@ -87,3 +56,32 @@ def failure_day_segments(max_gap_us: int):
                             "readings": np.array([r[3] for r in rows], dtype="int64")})
 
     return update
+
+
+ALERT_DAY_OUTPUT_SCHEMA = "equipment_id bigint, sensor_id bigint, day int, t bigint, temperature double"
+
+
+def alert_day_candidates():
+    """State machine for one (machine, sensor, UTC day): the day's distinct seconds
+    above the alert threshold (at most 86,400) with their peak temperature. Emits the
+    day's full candidate list whenever it changes; alerts are derived downstream."""
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        peak: dict[int, float] = {}
+        if state.exists:
+            times, temps = state.get
+            peak = dict(zip(times, temps))
+        for pdf in batches:
+            for t, v in pdf.groupby("t")["temperature"].max().items():
+                t = int(t)
+                peak[t] = max(peak.get(t, v), v)
+        times = sorted(peak)
+        state.update((times, [float(peak[t]) for t in times]))
+        n = len(times)
+        yield pd.DataFrame({"equipment_id": np.full(n, key[0], dtype="int64"),
+                            "sensor_id": np.full(n, key[1], dtype="int64"),
+                            "day": np.full(n, key[2], dtype="int32"),
+                            "t": np.array(times, dtype="int64"),
+                            "temperature": np.array([peak[t] for t in times], dtype="float64")})
+
+    return update

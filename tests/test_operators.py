@@ -185,3 +185,29 @@ def test_session_start_matches_sorted_scan(spark):
             want[n] = current
             prev_end = e
     assert got == want
+
+
+def test_rate_limited_alerts_match_greedy_scan(spark):
+    from sensorlogs.operators.alerts import alerts_from_candidates
+    rnd = random.Random(9)
+    rows = set()
+    midnight = int(dt.datetime(2026, 1, 6).replace(tzinfo=dt.timezone.utc).timestamp())
+    for sensor in range(1, 6):
+        for _ in range(300):
+            rows.add((1, sensor, (midnight + rnd.randint(-20000, 20000)) * 1_000_000))
+    # A sensor above the threshold every 7 seconds for three hours, across midnight.
+    rows |= {(2, 99, (midnight - 5000 + 7 * i) * 1_000_000) for i in range(1500)}
+    data = [(e, s, t, float(t % 97)) for e, s, t in rows]
+    df = spark.createDataFrame(data, "equipment_id bigint, sensor_id bigint, t bigint, temperature double")
+    got = sorted(tuple(r) for r in alerts_from_candidates(df, 900).collect())
+    want = []
+    by = defaultdict(list)
+    for e, s, t, v in data:
+        by[(e, s)].append((t, v))
+    for (e, s), items in by.items():
+        last = None
+        for t, v in sorted(items):
+            if last is None or t >= last + 900_000_000:
+                want.append((e, s, t, v))
+                last = t
+    assert got == sorted(want)
