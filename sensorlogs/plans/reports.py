@@ -420,3 +420,10 @@ def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor and UTC day: lines, lines without temperature or vibration, peak temperature."""
     return sensors.sensor_daily_health(parsed_lines(_t(spark, tables_dir)))
+
+
+def temperature_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts over the whole history: readings above 120 degrees, at most one per 15
+    minutes per machine and sensor (the batch form of the streaming alerts)."""
+    from sensorlogs.operators.alerts import temperature_alerts as _alerts
+    return _alerts(loaded_readings(spark, tables_dir), 120.0, 15 * 60)

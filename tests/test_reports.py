@@ -61,6 +61,7 @@ CASES = {
     "failure_hour_profile": S.FAILURE_HOUR_PROFILE,
     "shared_codes": S.SHARED_CODES,
     "sensor_daily_health": S.SENSOR_DAILY_HEALTH,
+    "temperature_alerts": S.TEMPERATURE_ALERTS,
     "extract_timestamp": S.TIMESTAMP_TOKENS,
     "extract_sensor_id": S.SENSOR_TOKENS,
     "extract_temperature": S.TEMPERATURE_TOKENS,
