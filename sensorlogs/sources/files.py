@@ -95,20 +95,23 @@ def write_grouped_lines(lines: DataFrame, root: str, path_col: str, order_col: s
 def write_partition_files(df: DataFrame, root: str, render: Callable[[pd.DataFrame], bytes],
                           head: bytes = b"", tail: bytes = b"", suffix: str = "",
                           separator: bytes = b"") -> DataFrame:
-    """Writes each partition of ``df`` as one file ``root/part-<uuid><suffix>``:
+    """Writes each partition of ``df`` as one file ``root/part-<partition><suffix>``:
     ``head``, the rendered batches joined by ``separator``, then ``tail``. Returns the
-    lazy per-file summary."""
+    lazy per-file summary. The name depends only on the partition, so a retried task
+    replaces its own file instead of adding a second copy."""
     root = root.rstrip("/")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
         fs, base = resolve(root)
+        part = TaskContext.get().partitionId()
         f = None
         rows = 0
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             if f is None:
-                f = _AtomicFile(fs, f"{base}/part-{uuid.uuid4().hex}{suffix}")
+                f = _AtomicFile(fs, f"{base}/part-{part:05d}{suffix}")
                 f.write(head, 0)
             else:
                 f.write(separator, 0)
