@@ -1,4 +1,7 @@
-"""Line grammar: tokens and typed values for hand-written lines, odd ones included."""
+"""Line grammar: tokens and typed values for hand-written lines, odd ones included.
+
+Every line in this module is made up for the test; most are damaged on purpose.
+"""
 
 from __future__ import annotations
 

@@ -47,6 +47,7 @@ def test_backfill_overwrites_only_days_in_range(spark, data_root, scratch):
 def test_replace_file_rows_is_idempotent_and_leaves_other_names(spark, scratch):
     schema = ("equipment_id bigint, code string, group_name string, sensor_id bigint, event_timestamp timestamp, "
               "temperature double, vibration double, event_date date, name string, generation bigint")
+    # Made-up rows of two files over two days.
     d1, d2 = dt.date(2026, 1, 5), dt.date(2026, 1, 6)
     t1 = dt.datetime(2026, 1, 5, 1)
     t2 = dt.datetime(2026, 1, 6, 1)

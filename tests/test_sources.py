@@ -147,3 +147,10 @@ def test_equipment_json_with_declared_schema(spark, scratch):
         f.write('[\r\n\t{"equipment_id": 7, "co')
     with pytest.raises((Py4JJavaError, PySparkException)):
         read_equipment(spark, f"{scratch}/declared", EQUIPMENT_DDL).collect()
+
+
+def test_exporting_again_replaces_part_files(spark, scratch):
+    wiring = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "equipment_id bigint, sensor_id bigint")
+    for _ in range(2):
+        write_sensor_map_csv(wiring.repartition(2), f"{scratch}/again")
+    assert read_sensor_map(spark, f"{scratch}/again").count() == 3
