@@ -75,15 +75,21 @@ def ship_package(spark: SparkSession) -> None:
     every executor, so nothing has to be installed on the cluster beforehand.
     """
     import os
-    import shutil
     import tempfile
+    import zipfile
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="sensorlogs-package-")
-    archive = shutil.make_archive(os.path.join(staging, "sensorlogs"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="sensorlogs")
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="sensorlogs-package-"), "sensorlogs.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
