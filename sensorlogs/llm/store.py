@@ -1,0 +1,17 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sensorlogs.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
+
+    Later steps read the files instead of running ``df`` again, lost executors included,
+    and Spark plans joins with the table's real size."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
