@@ -8,6 +8,7 @@ coalescing) and UTC as the session time zone.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,12 +38,16 @@ def build_session(app_name: str = "sensorlogs", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Every executor must be able to reach it, so it is never a machine-local default.
-    Raises if the session has none configured.
+    Every executor must be able to reach it, so a cluster session without one is an
+    error. A session in local mode, where all work shares one machine, gets a temporary
+    folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlogs-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
@@ -75,7 +80,6 @@ def ship_package(spark: SparkSession) -> None:
     every executor, so nothing has to be installed on the cluster beforehand.
     """
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext

@@ -16,6 +16,8 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        # All times in the tables are UTC, and so are the calendar days derived from them.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.folder = folder.rstrip("/")
 
     def path(self, name: str) -> str:
