@@ -12,7 +12,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlogs.llm import line_frequency, packed_ids, quality_rules, shard_table, token_counts
+from sensorlogs.llm import (benchmark_leaks, bpe_chunks, line_frequency, packed_ids, quality_rules,
+                            shard_table, simhash, token_counts)
 from sensorlogs.sources.tables import Tables
 
 #: Where the training documents are split to.
@@ -63,3 +64,24 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text")
     counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint and the smallest document of its near-duplicate group."""
+    found = simhash.near_duplicates(documents(spark, tables_dir), words=3)
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+                        "component_id")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    return benchmark_leaks.find_leaks(documents(spark, tables_dir), Tables(spark, tables_dir).read("benchmark"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of each document's token ids, and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    decoded = bpe_chunks.decode_texts(bpe_chunks.encode_texts(docs, ranks).drop("text"), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

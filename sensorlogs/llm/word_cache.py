@@ -18,8 +18,16 @@ from typing import Any
 import numpy as np
 
 #: Words that one Python worker remembers beside the frequent ones; on reaching it, the
-#: worker forgets them and goes on. At about 150 bytes each, some 60 MB.
-REMEMBERED_WORDS = 400_000
+#: worker forgets them and goes on. At about 200 bytes each, some 200 MB.
+REMEMBERED_WORDS = 1_000_000
+
+#: Marks that end a word as a pre-token of their own.
+MARKS = ".,;:!?"
+
+#: The sign that byte-level vocabularies write for each byte: visible ones stand for
+#: themselves, the others for the code points from 256 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_SIGNS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -47,32 +55,49 @@ def load_tokenizer(tokenizer_json: str):
 class WordCache:
     """Turns texts into the values of their words, in order.
 
-    ``value`` makes of a word's token ids what is kept for it, for example their count.
+    ``value`` makes of a word's token ids what is kept for it, for example their count;
+    values of neighbouring words can be added up.
     ``frequent`` holds words with known values; these are never forgotten."""
 
     def __init__(self, tokenizer_json: str, value: Callable[[list[int]], Any],
                  frequent: dict[str, Any] | None = None, remembered: int = REMEMBERED_WORDS):
         self.tokenizer = load_tokenizer(tokenizer_json)
+        self.model = self.tokenizer.model
         self.by_word = splits_at_spaces(tokenizer_json)
         self.added = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])]
         self.value = value
         self.frequent = frequent or {}
         self.most = len(self.frequent) + remembered
         self.known = dict(self.frequent)
+        self.marks: dict[str, Any] = {}
 
     def encode(self, texts: list[str]) -> list[Any]:
         """The values of whole texts, each encoded by the tokenizer itself."""
         return [self.value(e.ids) for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _look_up(self, words: list[str]) -> list[Any]:
-        missing = [w for w in set(words) if w not in self.known]
-        if missing:
-            if len(self.known) + len(missing) > self.most:
-                self.known = dict(self.frequent)
-                missing = list(set(words) - self.known.keys())
-            self.known.update(zip(missing, self.encode([" " + w for w in missing]), strict=True))
-        return [self.known[w] for w in words]
+    def _letters(self, word: str) -> Any:
+        """The value of a space and a word of letters only, which is a single pre-token."""
+        return self.value([t.id for t in self.model.tokenize((b" " + word.encode()).decode("latin-1")
+                                                             .translate(_BYTE_SIGNS))])
+
+    def _learn(self, words: set[str]) -> None:
+        """Adds the values of words that aren't known. Letters and the marks after them are
+        separate pre-tokens, so a word that ends in marks takes the sum of both values."""
+        whole = []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if not stem.isalpha():
+                whole.append(word)
+                continue
+            if stem not in self.known:
+                self.known[stem] = self._letters(stem)
+            if marks := word[len(stem):]:
+                if marks not in self.marks:
+                    self.marks[marks] = self.encode([marks])[0]
+                self.known[word] = self.known[stem] + self.marks[marks]
+        if whole:
+            self.known.update(zip(whole, self.encode([" " + w for w in whole]), strict=True))
 
     def values(self, text: str) -> Iterable[Any]:
         """The values that make up ``text``; their sum or concatenation is that of the
@@ -82,13 +107,15 @@ class WordCache:
         if not self.by_word or any(a in text for a in self.added):
             return self.encode([text])
         first, *words = text.split(" ")
-        try:
-            found = list(map(self.known.__getitem__, words))
-        except KeyError:
+        found = list(map(self.known.get, words))
+        if None in found or first[-1:].isspace():
             # A word that is empty or touches other white space is no pre-token boundary.
             if any(not w or w[0].isspace() or w[-1].isspace() for w in [first, *words]):
                 first, *words = _PLAIN_SPACE.split(text)
-            found = self._look_up(words)
+            if len(self.known) > self.most:
+                self.known = dict(self.frequent)
+            self._learn({w for w in words if w not in self.known})
+            found = list(map(self.known.get, words))
         return [*self.encode([first]), *found]
 
 
