@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlogs.llm import (benchmark_leaks, bpe_chunks, line_frequency, packed_ids, quality_rules,
-                            shard_table, simhash, token_counts)
+                            shard_table, simhash, token_counts, warc)
 from sensorlogs.sources.tables import Tables
 
 #: Where the training documents are split to.
@@ -85,3 +85,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = bpe_chunks.decode_texts(bpe_chunks.encode_texts(docs, ranks).drop("text"), ranks)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages written as web archives, and what the record of each says when it is looked
+    up by its URL."""
+    pages = Tables(spark, tables_dir).read("pages")
+    index = warc.write_index(warc.write_archives(pages))
+    found = warc.read_records(warc.look_up(index, pages), payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
