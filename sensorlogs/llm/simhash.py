@@ -58,26 +58,28 @@ def with_fingerprint(docs: DataFrame, text_col: str = "text", words: int = 3) ->
 
 
 def _signatures(fps: DataFrame) -> DataFrame:
-    """``fp, kind, key``: each half of a fingerprint with one bit blanked out."""
-    kinds = F.explode(F.array(*[
-        F.struct(F.lit(low + k).alias("kind"),
-                 F.shiftrightunsigned("fp", low).bitwiseAND(F.lit(0xFFFFFFFF & ~(1 << k))).alias("key"))
-        for low in HALVES for k in range(32)])).alias("_s")
-    return fps.select("fp", kinds).select("fp", "_s.kind", "_s.key")
+    """``fp, key``: each half of a fingerprint with one bit blanked out. The key's upper half
+    says which bit that is."""
+    halves = {low: F.shiftrightunsigned("fp", low).bitwiseAND(F.lit(0xFFFFFFFF)) for low in HALVES}
+    keys = [halves[low].bitwiseAND(F.lit(0xFFFFFFFF & ~(1 << k))) + F.lit((low + k) << 32)
+            for low in HALVES for k in range(32)]
+    # Each fingerprint makes 64 rows, so they are dealt out over all tasks first.
+    dealt = fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    return dealt.select("fp", F.explode(F.array(*keys)).alias("key"))
 
 
 def close_pairs(fps: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints ``fp`` that differ in one or two bits.
     Whatever can be reached over all such pairs can be reached over these."""
-    counts = (_signatures(fps).groupBy("kind", "key")
+    counts = (_signatures(fps).groupBy("key")
               .agg(F.count(F.lit(1)).alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"))
     counts = stored(counts, "shared-signatures")
+    more = stored(counts.where("n > 2").select("key", "n"), "signatures-of-many")  # few, so often broadcast
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2
     twos = counts.where("n = 2").select("a", "b").where(close)
-    members = stored(_signatures(fps).join(counts.where("n > 2").select("kind", "key", "n"), ["kind", "key"]),
-                     "signature-members")
+    members = stored(_signatures(fps).join(more, "key"), "signature-members")
     few = members.where(F.col("n") <= crowded)
-    pairs = (few.withColumnRenamed("fp", "a").join(few.select("kind", "key", F.col("fp").alias("b")), ["kind", "key"])
+    pairs = (few.withColumnRenamed("fp", "a").join(few.select("key", F.col("fp").alias("b")), "key")
              .where(F.col("a") < F.col("b")).where(close).select("a", "b"))
     masks = [(1 << i | 1 << j) for i, j in combinations(range(64), 2)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
