@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlogs.llm import (benchmark_leaks, bpe_chunks, line_frequency, packed_ids, quality_rules,
-                            shard_table, simhash, token_counts, warc)
+                            repeated_passages, shard_table, simhash, token_counts, warc)
 from sensorlogs.sources.tables import Tables
 
 #: Where the training documents are split to.
@@ -66,6 +66,13 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing passages that stand in earlier documents takes from each document."""
+    kept = repeated_passages.drop_repeated_passages(documents(spark, tables_dir))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest document of its near-duplicate group."""
     found = simhash.near_duplicates(documents(spark, tables_dir), words=3)
