@@ -21,8 +21,11 @@ BUCKET_BITS = 12
 def stratified_sample(df: DataFrame, group: str, fraction: float, seed: int,
                       identity: Sequence[str]) -> DataFrame:
     """Exactly ``ceil(fraction * m)`` rows of each ``group`` value (NULL is a group),
-    drawn uniformly without replacement; rows tied on ``identity`` are interchangeable."""
-    keyed = df.withColumn("_key", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in identity]))
+    drawn uniformly without replacement. Rows equal on ``identity`` are numbered, so each
+    is drawn on its own."""
+    copy = F.row_number().over(Window.partitionBy(*identity).orderBy(F.lit(0)))
+    keyed = df.withColumn("_copy", copy)
+    keyed = keyed.withColumn("_key", F.xxhash64(F.lit(int(seed)), "_copy", *identity)).drop("_copy")
     keyed = keyed.withColumn(
         "_bucket", F.shiftright(F.col("_key"), 64 - BUCKET_BITS) + (1 << (BUCKET_BITS - 1)))
     g = F.col(group)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _folded(text: Column) -> Column:
+    """Lower case letter by letter: whole-word rules for 'Σ' and 'İ' do not apply."""
+    return F.lower(F.translate(text, "İΣ", "iσ"))
+
+
 def search_lines(lines: DataFrame, term: str) -> DataFrame:
     """Lines whose lower-cased value contains the lower-cased ``term``; an empty term
     matches every line. White space and accents are significant."""
-    found = F.lower(F.col("value")).contains(F.lower(F.lit(term)))
+    found = _folded(F.col("value")).contains(_folded(F.lit(term)))
     return lines.where(found).select("file_name", "line_no", "value")
 
 

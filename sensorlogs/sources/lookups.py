@@ -23,13 +23,8 @@ EQUIPMENT_COLUMNS = ("equipment_id", "code", "group_name")
 EQUIPMENT_DDL = "equipment_id bigint, code string, group_name string"
 
 
-def _cell(v) -> str:
-    return "" if v is None or (isinstance(v, float) and pd.isna(v)) else str(int(v))
-
-
 def _render_csv(pdf: pd.DataFrame) -> bytes:
-    rows = (";".join(_cell(v) for v in r) for r in
-            zip(*(pdf[c].astype(object).where(pdf[c].notna(), None) for c in WIRING_COLUMNS)))
+    rows = map(";".join, zip(*(pdf[c].fillna("") for c in WIRING_COLUMNS)))
     return "".join(r + CRLF for r in rows).encode("utf-8")
 
 
@@ -37,7 +32,9 @@ def write_sensor_map_csv(wiring: DataFrame, root: str) -> tuple[int, int]:
     """Writes the wiring list under ``root`` as ';'-separated CSV with header
     'equipment_id;sensor_id', CRLF line ends and an empty cell for NULL."""
     head = (";".join(WIRING_COLUMNS) + CRLF).encode()
-    return run(write_partition_files(wiring.select(*WIRING_COLUMNS), root, _render_csv,
+    # As strings, since pandas would turn a column of ids with a NULL into floats.
+    cells = wiring.select(*[F.col(c).cast("string").alias(c) for c in WIRING_COLUMNS])
+    return run(write_partition_files(cells, root, _render_csv,
                                      head=head, suffix=".csv"))
 
 
