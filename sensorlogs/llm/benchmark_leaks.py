@@ -58,6 +58,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, list[str], list[str]]], block_items: int = BLOCK_ITEMS):
         self.items = [(i, shingles(q), shingles(a)) for i, q, a in items if q or a]
+        self.runs = {run for _, *parts in self.items for part in parts for run in part}
         counts = [Counter(q + a) for _, q, a in items if q or a]
         n, self.block_items = len(counts), block_items
         self.n_blocks = -(-n // block_items)
@@ -95,24 +96,21 @@ class ItemIndex:
     def matches(self, text: str, threshold: float, overlap: float) -> list[tuple[int, float, float, float]]:
         """``item_id, score, question overlap, answer overlap`` of verified items."""
         words = words_of(text)
-        found = self.search(set(words), threshold)
+        own: dict[int, set] = {}  # by length, the text's runs of words that some item has too
         out = []
-        for position, score in found:
+        for position, score in self.search(set(words), threshold):
             item, *parts = self.items[position]
             shares = []
             for part in parts:
-                own = {len(s): shingles_of_length(words, len(s)) for s in part}
-                shares.append(sum(s in own[len(s)] for s in part) / len(part) if part else 1.0)
+                n = len(next(iter(part), ()))
+                if n not in own:
+                    own[n] = self.runs.intersection(zip(*(words[k:] for k in range(n))))
+                shares.append(len(part & own[n]) / len(part) if part else 1.0)
             if min(shares) >= overlap:
                 out.append((item, score, *shares))
         return out
 
 
-def shingles_of_length(words: list[str], n: int) -> set[tuple[str, ...]]:
-    """All runs of ``n`` words."""
-    return set(zip(*(words[k:] for k in range(n))))
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8,
                id_col: str = "doc_id", text_col: str = "text", answer_col: str | None = None,
                index_bytes: int = INDEX_BYTES) -> DataFrame:
