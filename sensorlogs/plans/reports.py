@@ -17,7 +17,8 @@ from sensorlogs.operators.enrich import sensor_lookup
 from sensorlogs.operators.graph import shared_sensor_components as _components
 from sensorlogs.operators.parse import extract_tokens, parse_lines
 from sensorlogs.plans.readings import enriched_readings, lookup, parsed_lines
-from sensorlogs.sources.gzip import gzip_lines
+from sensorlogs.session import work_dir
+from sensorlogs.sources.gzip import gzip_lines, undecodable
 from sensorlogs.sources.tables import Tables
 
 READING_COLUMNS = ["equipment_id", "code", "group_name", "sensor_id", "event_timestamp",
@@ -40,9 +41,14 @@ def extract_log_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_tokens(_t(spark, tables_dir).log_lines)
 
 
-def read_gzip_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of the compressed uploads that decode completely."""
-    return gzip_lines(_t(spark, tables_dir).log_blobs)
+def read_gzip_uploads(spark: SparkSession, tables_dir: str, undecodable_path: str | None = None) -> DataFrame:
+    """Lines of the compressed uploads that decode completely.
+
+    The names of the others are written as a Parquet table to ``undecodable_path``, by
+    default a new folder under the shared work folder."""
+    blobs = _t(spark, tables_dir).log_blobs
+    undecodable(blobs).write.parquet(undecodable_path or work_dir(spark, "undecodable-uploads"))
+    return gzip_lines(blobs)
 
 
 def search_log_lines(spark: SparkSession, tables_dir: str, term: str = "bus reset") -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from sensorlogs.plans.reports import read_gzip_uploads
 from sensorlogs.sources.gzip import decode_gzip, gzip_lines, is_decodable, undecodable
 from sensorlogs.sources.logs import read_log_files, write_log_files
 from sensorlogs.sources.lookups import (read_equipment, read_sensor_map, write_equipment_json,
@@ -126,6 +127,15 @@ def test_gzip_decoding_is_all_or_nothing(spark):
     assert decode_gzip(blobs).where("not decodable").count() == 3
 
 
+def test_gzip_job_lists_the_uploads_it_cannot_decode(spark, scratch):
+    blobs = spark.createDataFrame(_blob_rows(), "name string, content binary")
+    blobs.write.parquet(f"{scratch}/log_blobs.parquet")
+    lines = read_gzip_uploads(spark, scratch, f"{scratch}/undecodable")
+    assert {r["name"] for r in lines.collect()} == {"good.log.gz", "multi.log.gz"}
+    listed = spark.read.parquet(f"{scratch}/undecodable").collect()
+    assert sorted(r["name"] for r in listed) == ["crc.log.gz", "cut.log.gz", "tail.log.gz"]
+
+
 def test_gzip_streaming_matches_whole_decompression():
     payload = b"".join(b"row %d\r\n" % i for i in range(200_000))
     blob = gzip.compress(payload)
