@@ -5,8 +5,9 @@ machine on that sensor, never to all the others, so the edge list is linear in t
 wiring list. Components come from iterative minimum-label propagation with pointer
 jumping (each node also adopts its label's label), which converges in a number of
 rounds close to the logarithm of the component diameter. Every round is a pair of
-joins and an aggregation; the label table is checkpointed to the shared checkpoint
-folder so lineage stays short and a lost executor recomputes one round only.
+joins and an aggregation. Edges and labels are written to the shared checkpoint folder:
+lineage stays short, a lost executor recomputes one round only, and Spark broadcasts the
+labels while their measured size allows it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlogs.session import ensure_checkpoint_dir
+from sensorlogs.store import stored
 
 MAX_ROUNDS = 64
 
@@ -35,22 +36,19 @@ def sensor_star_edges(wiring: DataFrame) -> tuple[DataFrame, DataFrame]:
 def connected_components(nodes: DataFrame, edges: DataFrame,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``node, component`` where component is the smallest node id reachable."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    edges = stored(edges, "component-edges")
+    labels = stored(nodes.select("node", F.col("node").alias("label")), "component-labels")
     for _ in range(max_rounds):
-        neighbour_min = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-                         .groupBy("src").agg(F.min("label").alias("_nbr")))
-        step = (labels.join(neighbour_min.withColumnRenamed("src", "node"), "node", "left")
-                .select("node", F.least("label", "_nbr").alias("label")))
-        # Pointer jumping: adopt the label of the current label.
-        jump = step.select(F.col("node").alias("label"), F.col("label").alias("_ll"))
-        step = (step.join(jump, "label", "left")
-                .select("node", F.least("label", "_ll").alias("label"))).checkpoint()
-        changed = (step.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = step
-        if changed == 0:
+        nearest = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
+                   .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_nbr")))
+        step = (labels.join(nearest, "node", "left")
+                .select("node", F.col("label").alias("_old"), F.least("label", "_nbr").alias("_new")))
+        # Pointer jumping: adopt the label of the new label.
+        jump = labels.select(F.col("node").alias("_new"), F.col("label").alias("_next"))
+        step = stored(step.join(jump, "_new").select("node", "_old", F.least("_new", "_next").alias("label")),
+                      "component-labels")
+        labels = step.select("node", "label")
+        if step.where("label != _old").isEmpty():
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
