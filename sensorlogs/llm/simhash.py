@@ -3,27 +3,26 @@
 A 64-bit fingerprint is cut into two halves, fewer than the bits allowed to differ, so one
 half of two close fingerprints differs by at most one bit. Each half is indexed once for
 every bit with that bit blanked out (64 signatures); close fingerprints share a signature.
-Fingerprints that share one are joined and verified. In crowded signatures, which would give
-too many pairs, the fingerprints are instead filed with every two of their bits blanked out:
-whatever shares such a file is close by itself, so linking each to the smallest is enough.
+Two fingerprints that share one are compared. Where more share one, comparing all of them
+would take a number of pairs that grows with the square of a group of copies. Instead each
+looks up its midpoints, the numbers at most one bit away: fingerprints with a common midpoint
+are at most two bits apart, all close ones have one, and no midpoint has more than 65.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlogs.llm.store import stored
 from sensorlogs.operators.graph import connected_components
 from sensorlogs.session import ship_package
+from sensorlogs.store import stored
 
-#: Fingerprints of one signature that are still paired with each other.
-CROWDED = 64
 HALVES = (0, 32)  # the lowest bit of each
 
 
@@ -68,31 +67,28 @@ def _signatures(fps: DataFrame) -> DataFrame:
     return dealt.select("fp", F.explode(F.array(*keys)).alias("key"))
 
 
-def close_pairs(fps: DataFrame, crowded: int = CROWDED) -> DataFrame:
+def _midpoints(fps: DataFrame) -> DataFrame:
+    """``fp, point``: every number that differs from a fingerprint in at most one bit."""
+    flips = ["0L", *(f"{1 << k}L" for k in range(63)), "shiftleft(1L, 63)"]
+    dealt = fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    return dealt.select("fp", F.explode(F.expr(f"array({','.join(f'fp ^ {m}' for m in flips)})")).alias("point"))
+
+
+def close_pairs(fps: DataFrame) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints ``fp`` that differ in one or two bits.
     Whatever can be reached over all such pairs can be reached over these."""
-    counts = (_signatures(fps).groupBy("key")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"))
-    counts = stored(counts, "shared-signatures")
-    more = stored(counts.where("n > 2").select("key", "n"), "signatures-of-many")  # few, so often broadcast
-    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2
-    twos = counts.where("n = 2").select("a", "b").where(close)
-    members = stored(_signatures(fps).join(more, "key"), "signature-members")
-    few = members.where(F.col("n") <= crowded)
-    pairs = (few.withColumnRenamed("fp", "a").join(few.select("key", F.col("fp").alias("b")), "key")
-             .where(F.col("a") < F.col("b")).where(close).select("a", "b"))
-    masks = [(1 << i | 1 << j) for i, j in combinations(range(64), 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    blanked = (members.where(F.col("n") > crowded).select("fp").distinct()
-               .select("fp", F.explode(F.expr(f"array({','.join(f'{m}L' for m in signed)})")).alias("mask"))
-               .withColumn("rest", F.col("fp").bitwiseAND(F.bitwise_not("mask"))))
-    least = blanked.groupBy("mask", "rest").agg(F.min("fp").alias("a"), F.max("fp").alias("z")).where("a < z")
-    stars = blanked.join(least, ["mask", "rest"]).where("fp > a").select("a", F.col("fp").alias("b"))
-    return twos.union(pairs).union(stars).distinct()
-
-
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
-                    crowded: int = CROWDED) -> DataFrame:
+    shared = stored(_signatures(fps).groupBy("key")
+                    .agg(F.count(F.lit(1)).alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"),
+                    "shared-signatures")
+    twos = shared.where("n = 2").select("a", "b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)
+    many = stored(shared.where("n > 2").select("key"), "signatures-of-many")
+    members = stored(_signatures(fps).join(many, "key", "left_semi").select("fp").distinct(), "fingerprints-of-many")
+    near = _midpoints(members).groupBy("point").agg(F.array_sort(F.collect_set("fp")).alias("near")).where(F.size("near") > 1)
+    stars = near.select(F.col("near")[0].alias("a"), F.explode(F.slice("near", 2, 64)).alias("b"))
+    return twos.union(stars).distinct()
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3) -> DataFrame:
     """``id, fp, component_id`` for each row: the smallest id that can be reached over
     fingerprints at two or fewer differing bits, its own included.
 
@@ -101,8 +97,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     unless a group has no other. Repeated rows stay repeated; other columns are left out."""
     ids = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     prints = stored(with_fingerprint(ids, words=words).select("id", "fp"), "fingerprints")
-    nodes = prints.groupBy("fp").agg(F.min("id").alias("least"))
-    links = stored(close_pairs(nodes.select("fp"), crowded), "close-fingerprints")
+    nodes = stored(prints.groupBy("fp").agg(F.min("id").alias("least")), "distinct-fingerprints")
+    links = stored(close_pairs(nodes.select("fp")), "close-fingerprints")
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     edges = edges.union(edges.select("dst", "src"))
     groups = connected_components(edges.select(F.col("src").alias("node")).distinct(), edges)

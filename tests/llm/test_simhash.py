@@ -42,9 +42,9 @@ def test_groups_of_texts(spark):
     assert simhash.near_duplicates(frame(spark, ["a"]).limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("crowded", [2, 64])
-def test_pairs_reach_all_close_fingerprints(spark, crowded):
-    draw = random.Random(5)
+@pytest.mark.parametrize("seed", [5, 6])
+def test_pairs_reach_all_close_fingerprints(spark, seed):
+    draw = random.Random(seed)
     fps = {draw.getrandbits(64) for _ in range(30)}
     for _ in range(90):  # flips bits of earlier ones, so chains and crowds arise
         x = draw.choice(sorted(fps)[:8])
@@ -54,7 +54,7 @@ def test_pairs_reach_all_close_fingerprints(spark, crowded):
     fps = sorted(fps)
     signed = [x - (1 << 64) if x >> 63 else x for x in fps]
     frame_ = spark.createDataFrame([(x,) for x in signed], "fp long")
-    pairs = [(r.a % (1 << 64), r.b % (1 << 64)) for r in simhash.close_pairs(frame_, crowded).collect()]
+    pairs = [(r.a % (1 << 64), r.b % (1 << 64)) for r in simhash.close_pairs(frame_).collect()]
     assert all(0 < (a ^ b).bit_count() <= 2 for a, b in pairs)
     least = {x: x for x in fps}
     for _ in fps:
