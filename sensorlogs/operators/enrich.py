@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorlogs.functions.calendar import utc_date
 from sensorlogs.schemas import EQUIPMENT_LOG_COLUMNS
+from sensorlogs.store import stored
 
 
 def sensor_lookup(equipment: DataFrame, wiring: DataFrame) -> DataFrame:
@@ -31,6 +32,13 @@ def sensor_lookup(equipment: DataFrame, wiring: DataFrame) -> DataFrame:
     return equipment.join(wiring, "equipment_id", "inner").select(*eq_cols, "sensor_id")
 
 
+def stored_lookup(equipment: DataFrame, wiring: DataFrame) -> DataFrame:
+    """The lookup columns of the enriched rows, written once so that Spark knows their
+    size and broadcasts them only below its threshold."""
+    lookup = sensor_lookup(equipment, wiring)
+    return stored(lookup.select(*[c for c in EQUIPMENT_LOG_COLUMNS if c in lookup.columns]), "sensor-lookup")
+
+
 def enrich(readings: DataFrame, lookup: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Readings joined to the lookup on sensor_id (lines with no wired sensor vanish).
 

@@ -36,16 +36,20 @@ def quarantine_dropped_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
 def parse_quality_by_file(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per file: lines, lines without sensor / unknown sensor / NULL fields, and the
     number of enriched rows its lines produce (fan-out included)."""
-    fan = sensor_fanout(lookup)
-    p = parsed.join(fan, "sensor_id", "left")
-    return (p.groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_if(F.col("sensor_id").isNull()).alias("no_sensor"),
-                 F.count_if(F.col("sensor_id").isNotNull() & F.col("_fanout").isNull()).alias("unknown_sensor"),
-                 F.count_if(F.col("event_timestamp").isNull()).alias("null_time"),
-                 F.count_if(F.col("temperature").isNull()).alias("null_temperature"),
-                 F.count_if(F.col("vibration").isNull()).alias("null_vibration"),
-                 F.coalesce(F.sum("_fanout"), F.lit(0)).cast("bigint").alias("loaded_rows")))
+    # Counted per file and sensor first: a chattering sensor joins as one row per file.
+    counted = parsed.groupBy("file_name", "sensor_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        *(F.count_if(F.col(c).isNull()).alias(f"_no_{c}") for c in ("event_timestamp", "temperature", "vibration")))
+    lines = F.col("_lines")
+    unknown = F.col("sensor_id").isNotNull() & F.col("_fanout").isNull()
+    return (counted.join(sensor_fanout(lookup), "sensor_id", "left").groupBy("file_name")
+            .agg(F.sum(lines).alias("lines"),
+                 F.sum(F.when(F.col("sensor_id").isNull(), lines).otherwise(0)).alias("no_sensor"),
+                 F.sum(F.when(unknown, lines).otherwise(0)).alias("unknown_sensor"),
+                 F.sum("_no_event_timestamp").alias("null_time"),
+                 F.sum("_no_temperature").alias("null_temperature"),
+                 F.sum("_no_vibration").alias("null_vibration"),
+                 F.coalesce(F.sum(lines * F.col("_fanout")), F.lit(0)).cast("bigint").alias("loaded_rows")))
 
 
 def orphan_sensor_mappings(wiring: DataFrame, equipment: DataFrame) -> DataFrame:
@@ -146,11 +150,13 @@ def late_rows_by_file(parsed: DataFrame, arrivals: DataFrame,
     """Per uploaded file: upload time, timed lines, lines older than a day at upload, oldest event."""
     uploads = arrivals.groupBy(F.col("name").alias("file_name")).agg(
         F.min("time_created").alias("uploaded"))
-    joined = parsed.join(uploads, "file_name", "inner")
+    # Counted per file and second first, so the largest file joins as few rows.
+    counted = parsed.groupBy("file_name", "event_timestamp").agg(F.count(F.lit(1)).alias("_lines"))
+    joined = counted.join(uploads, "file_name", "inner")
     late = (F.unix_micros("event_timestamp") < F.unix_micros("uploaded") - late_after_seconds * 1_000_000)
     return (joined.groupBy("file_name", "uploaded")
-            .agg(F.count_if(F.col("event_timestamp").isNotNull()).alias("timed_lines"),
-                 F.count_if(F.col("event_timestamp").isNotNull() & late).alias("late_lines"),
+            .agg(F.sum(F.when(F.col("event_timestamp").isNotNull(), F.col("_lines")).otherwise(0)).alias("timed_lines"),
+                 F.sum(F.when(late, F.col("_lines")).otherwise(0)).alias("late_lines"),
                  F.min("event_timestamp").alias("oldest_event")))
 
 
@@ -158,10 +164,12 @@ def late_partition_updates(readings_with_file: DataFrame, arrivals: DataFrame) -
     """Per event day: enriched rows, and rows from files uploaded on a later day."""
     uploads = arrivals.groupBy(F.col("name").alias("file_name")).agg(
         utc_date(F.min("time_created")).alias("_upload_day"))
-    r = readings_with_file.where(F.col("event_date").isNotNull()).join(uploads, "file_name", "inner")
-    return (r.groupBy("event_date")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(F.col("_upload_day") > F.col("event_date")).alias("late_rows")))
+    counted = (readings_with_file.where(F.col("event_date").isNotNull())
+               .groupBy("file_name", "event_date").agg(F.count(F.lit(1)).alias("_rows")))
+    late = F.col("_upload_day") > F.col("event_date")
+    return (counted.join(uploads, "file_name", "inner").groupBy("event_date")
+            .agg(F.sum("_rows").alias("rows"),
+                 F.sum(F.when(late, F.col("_rows")).otherwise(0)).alias("late_rows")))
 
 
 def level_counts_by_day(lines: DataFrame) -> DataFrame:

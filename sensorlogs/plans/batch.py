@@ -13,8 +13,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlogs.operators.enrich import enrich, sensor_lookup, with_event_date
-from sensorlogs.operators.joins import broadcast_if_small
+from sensorlogs.operators.enrich import enrich, stored_lookup, with_event_date
 from sensorlogs.operators.parse import parse_lines
 from sensorlogs.plans.sinks import append_partitioned, append_table, read_equipment_logs
 from sensorlogs.schemas import EQUIPMENT_LOG_COLUMNS
@@ -31,7 +30,7 @@ def equipment_log(lines: DataFrame, wiring: DataFrame, equipment: DataFrame,
                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Enriched rows of ``lines`` (``value`` plus any ``carry`` columns) with event_date."""
     readings = parse_lines(lines, keep=carry)
-    lookup = broadcast_if_small(sensor_lookup(equipment, wiring))
+    lookup = stored_lookup(equipment, wiring)
     return with_event_date(enrich(readings, lookup, carry)).select(*OUTPUT_COLUMNS, *carry)
 
 

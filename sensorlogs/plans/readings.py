@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlogs.operators.enrich import enrich, sensor_lookup, with_event_date
-from sensorlogs.operators.joins import broadcast_if_small
+from sensorlogs.operators.enrich import enrich, stored_lookup, with_event_date
 from sensorlogs.operators.parse import parse_lines
 from sensorlogs.sources.tables import Tables
 
@@ -21,8 +20,8 @@ def parsed_lines(tables: Tables) -> DataFrame:
 
 
 def lookup(tables: Tables) -> DataFrame:
-    """The sensor lookup, marked for broadcast when its row count is within bounds."""
-    return broadcast_if_small(sensor_lookup(tables.equipment, tables.equipment_sensors))
+    """The sensor lookup, written once so that Spark broadcasts it by its measured size."""
+    return stored_lookup(tables.equipment, tables.equipment_sensors)
 
 
 def enriched_readings(tables: Tables, carry: tuple[str, ...] = ()) -> DataFrame:
