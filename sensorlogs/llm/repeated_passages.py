@@ -1,11 +1,13 @@
 """Removes passages that already stand in an earlier document, or earlier in the same one.
 
 A passage is ``length`` equal bytes. Each such string picks one short piece of itself, the
-one with the smallest hash, so equal strings pick equal pieces and only strings around a
-piece that occurs twice can repeat. Neighbouring strings mostly share their piece and are
-judged together: where their joint surroundings are equal too, all but the first occurrence
-are repeats. What remains, surroundings that differ at their edges, goes through suffix
-arrays of bounded blocks, whose groups of equal strings are then merged over all blocks.
+one with the smallest hash, so equal strings pick equal pieces. Neighbouring strings that
+share their piece are judged together, in two parts; all strings of a part contain one core,
+the bytes common to them, and can only repeat where that core does. Where their joint
+surroundings are equal too, all but the first occurrence are repeats. What remains,
+surroundings that differ at their edges, goes through suffix arrays of bounded blocks, with
+one symbol in place of each core. A core whose surroundings reach into another block has its
+strings merged over all blocks.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ from sensorlogs.session import ship_package
 from sensorlogs.store import stored
 
 LENGTH = 100
-PIECE = 32  # a power of two
+PIECE = 16  # a power of two
 #: Strings of one text that are hashed at a time, and bytes of one suffix array.
 STRINGS, BLOCK = 1 << 19, 1 << 18
-PLACES = "array<struct<lo:int,hi:int,piece:long,around:long>>"
+PLACES = "array<struct<lo:int,hi:int,core:int,piece:long,around:long>>"
 
 
 def suffix_array(text: list[int]) -> list[int]:
@@ -96,9 +98,15 @@ def suffix_array(text: list[int]) -> list[int]:
     return out
 
 
+def core_step(length: int) -> int:
+    """Strings judged together start within this many bytes, so all contain the same core."""
+    return -(-(length - PIECE + 1) // 2)
+
+
 def places(text: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
-    """First and last start of neighbouring strings with the same piece, and its hash."""
+    """First and last start of neighbouring strings with the same core, and where it starts."""
     width = length - PIECE + 1
+    part = core_step(length)
     for start in range(0, len(text) - length + 1, STRINGS):
         h = np.frombuffer(text, np.uint8, min(STRINGS + length - 1, len(text) - start), start).astype(np.uint64) + np.uint64(1)
         k = 1
@@ -116,25 +124,29 @@ def places(text: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]
             at = np.where(b < a, at[step:], at[:-step])
             least = np.minimum(a, b)
             k += step
-        edges = np.flatnonzero(np.diff(at)) + 1
+        core = at - (at - np.arange(len(at), dtype=np.int32)) // part * part
+        edges = np.flatnonzero(np.diff(core)) + 1
         lo = np.concatenate(([0], edges))
-        yield lo + start, np.concatenate((edges, [len(at)])) - 1 + start, h[at[lo]].view(np.int64)
+        yield lo + start, np.concatenate((edges, [len(at)])) - 1 + start, core[lo] + start
 
 
 def _with_places(docs: DataFrame, length: int) -> DataFrame:
     @F.arrow_udf(PLACES)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import xxhash
-        kind = pa.struct([("lo", pa.int32()), ("hi", pa.int32()), ("piece", pa.int64()), ("around", pa.int64())])
+        kind = pa.struct([("lo", pa.int32()), ("hi", pa.int32()), ("core", pa.int32()), ("piece", pa.int64()), ("around", pa.int64())])
+        size = length - core_step(length) + 1
         for texts in batches:
             ends, parts = [0], []
             for t in texts:
                 text, n = (t.as_py() or "").encode(), 0
-                for lo, hi, piece in places(text, length):
-                    around = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in
-                                          zip(lo.tolist(), (hi + length).tolist())), np.uint64, len(lo))
+                for lo, hi, core in places(text, length):
+                    piece, around = (np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in
+                                                  zip(begin.tolist(), end.tolist())), np.uint64, len(lo))
+                                     for begin, end in ((core, core + size), (lo, hi + length)))
                     parts.append(pa.StructArray.from_arrays(
-                        [pa.array(lo, pa.int32()), pa.array(hi, pa.int32()), pa.array(piece), pa.array(around.view(np.int64))],
+                        [pa.array(lo, pa.int32()), pa.array(hi, pa.int32()), pa.array(core, pa.int32()),
+                         pa.array(piece.view(np.int64)), pa.array(around.view(np.int64))],
                         fields=list(kind)))
                     n += len(lo)
                 ends.append(ends[-1] + n)
@@ -144,47 +156,61 @@ def _with_places(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _equal_strings(rows: DataFrame, length: int) -> DataFrame:
-    """``id, version, start, digest`` of strings in ``rows`` (``id, version, lo, bytes``),
-    by suffix arrays over blocks of rows. Of equal strings in a block, the digest stands
-    at the first; the others, already known to repeat, have none."""
+    """``id, version, start, last, digest`` of strings in ``rows`` (``id, version, lo, core,
+    piece, bytes``, sorted by piece), by suffix arrays over blocks of rows. Without a digest,
+    the strings from ``start`` to ``last`` are known to repeat. With one, it is the first of
+    its kind in its block, and other blocks may hold more."""
+    size = length - core_step(length) + 1
+
     def sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
         for batch in batches:
-            texts, row = batch.column("bytes").to_pylist(), 0
+            texts, pieces, row = batch.column("bytes").to_pylist(), batch.column("piece").to_pylist(), 0
+            cores = np.subtract(batch.column("core"), batch.column("lo")).tolist()
             while row < len(texts):
-                joined, owner, begin = [], [], []
+                first_row, joined, owner, begin, symbol = row, [], [], [], 257
                 while row < len(texts) and len(joined) < BLOCK:
+                    symbol += row > first_row and pieces[row] != pieces[row - 1]
+                    text, core = texts[row], cores[row]
                     begin.append(len(joined))
-                    joined += [b + 1 for b in texts[row]] + [0]
-                    owner += [row] * (len(texts[row]) + 1)
+                    joined += [*(b + 1 for b in text[:core]), symbol, *(b + 1 for b in text[core + size:]), 0]
+                    owner += [row] * (len(joined) - len(owner))
                     row += 1
-                first_row, taken, starts, digests, last, least = owner[0], [], [], [], None, -1
-                equal: dict[bytes, int] = {}
+                equal, last = [], None
                 for s in suffix_array(joined):
-                    k = owner[s]
-                    offset = s - begin[k - first_row]
-                    if offset + length > len(texts[k]):
+                    offset = s - begin[owner[s] - first_row]
+                    string = texts[owner[s]][offset:offset + length]
+                    if len(string) < length:
                         continue
-                    string = texts[k][offset:offset + length]
-                    if string != last and last is not None:
-                        equal[last] = least
-                    least = min(least, s) if string == last else s
-                    last = string
-                    taken.append(k)
-                    starts.append(offset)
-                if last is not None:
-                    equal[last] = least
-                for k, offset in zip(taken, starts):
-                    string = texts[k][offset:offset + length]
-                    own = equal[string] == begin[k - first_row] + offset
-                    digests.append(xxhash.xxh3_128_digest(string) if own else None)
-                rows_ = batch.select(["id", "version", "lo"]).take(pa.array(taken, pa.int64()))
-                begins = np.asarray(rows_.column("lo")) + np.array(starts, np.int32)
-                yield pa.RecordBatch.from_arrays([rows_.column("id"), rows_.column("version"), pa.array(begins, pa.int32()),
-                                                  pa.array(digests, pa.binary())], ["id", "version", "start", "digest"])
+                    if string != last:
+                        equal.append([])
+                        last = string
+                    equal[-1].append(s)
+                shared = pieces[first_row], pieces[row - 1]  # these may go on in other blocks
+                again, firsts, digests = [], [], []
+                for same in equal:
+                    least = min(same)
+                    again += [s for s in same if s != least]
+                    k = owner[least]
+                    if pieces[k] in shared:
+                        offset = least - begin[k - first_row]
+                        firsts.append(least)
+                        digests.append(xxhash.xxh3_128_digest(texts[k][offset:offset + length]))
+                again = np.sort(np.array(again, np.int64))
+                cut = np.flatnonzero(np.diff(again) > 1)
+                starts = np.concatenate((again[:1], again[cut + 1], np.array(firsts, np.int64)))
+                lasts = np.concatenate((again[cut], again[-1:], np.array(firsts, np.int64)))
+                taken = np.array(owner, np.int64)[starts]
+                found = batch.select(["id", "version", "lo"]).take(pa.array(taken))
+                shift = np.asarray(found.column("lo")) - np.array(begin, np.int64)[taken - first_row]
+                digests = [None] * (len(starts) - len(firsts)) + digests
+                yield pa.RecordBatch.from_arrays(
+                    [found.column("id"), found.column("version"), pa.array(starts + shift, pa.int32()),
+                     pa.array(lasts + shift, pa.int32()), pa.array(digests, pa.binary())],
+                    ["id", "version", "start", "last", "digest"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sort_blocks, f"id {kind}, version long, start int, digest binary")
+    return rows.mapInArrow(sort_blocks, f"id {kind}, version long, start int, last int, digest binary")
 
 
 def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -195,26 +221,26 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     .where("n > 1").drop("n"), "shared-pieces")
     members = stored(found.join(shared, "piece"), "places-of-shared-pieces")
     first = stored(members.groupBy("piece", "around", "mixed")
-                   .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "version", "lo", "hi")).alias("first")),
+                   .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "version", "lo", "hi", "core")).alias("first")),
                    "first-places")
     later = (members.join(first.where("n > 1").select("piece", "around", "first"), ["piece", "around"])
-             .where(F.struct("id", "version", "lo", "hi") > F.col("first"))
+             .where(F.struct("id", "version", "lo", "hi", "core") > F.col("first"))
              .select("id", "version", "lo", (F.col("hi") + length).alias("until")))
     wanted = (first.where("mixed").select("first.*", "piece", "around").groupBy("id", "version")
-              .agg(F.collect_list(F.struct("piece", "around", "lo", "hi")).alias("wanted")))
+              .agg(F.collect_list(F.struct("piece", "around", "lo", "hi", "core")).alias("wanted")))
     texts = docs.select(F.col("id").alias("i"), F.col("version").alias("v"), "text").join(
         wanted, F.col("i").eqNullSafe(F.col("id")) & (F.col("v") == F.col("version")))
     pieces = (texts.select("id", "version", F.encode("text", "UTF-8").alias("all"), F.explode("wanted").alias("w"))
               .select("id", "version", "w.*", F.expr(f"substring(all, w.lo + 1, w.hi - w.lo + {length})").alias("bytes"))
               .dropDuplicates(["piece", "around"]))
     dealt = pieces.repartitionByRange("piece", "around").sortWithinPartitions("piece", "id", "version", "lo")
-    strings = stored(_equal_strings(dealt.select("id", "version", "lo", "bytes"), length), "strings-at-edges")
+    strings = stored(_equal_strings(dealt.select("id", "version", "lo", "core", "piece", "bytes"), length), "strings-at-edges")
     where = F.struct("id", "version", "start")
     least = (strings.where("digest is not null").groupBy("digest")
              .agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first")).where("n > 1").drop("n"))
-    again = strings.join(least, "digest").where(where > F.col("first")).select("id", "version", "start")
-    edges = strings.where("digest is null").select("id", "version", "start").union(again)
-    return later.union(edges.select("id", "version", "start", F.col("start") + length))
+    again = strings.join(least, "digest").where(where > F.col("first")).select("id", "version", "start", "last")
+    edges = strings.where("digest is null").select("id", "version", "start", "last").union(again)
+    return later.union(edges.select("id", "version", "start", F.col("last") + length))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:

@@ -31,11 +31,14 @@ def test_suffix_order(letters):
         assert repeated_passages.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_removes_what_stands_earlier(spark):
+@pytest.mark.parametrize("rows_a_block", [3, 10_000])
+def test_removes_what_stands_earlier(spark, rows_a_block):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows_a_block))
     a, b = prose(3, 120), prose(4, 90)
     texts = [*ODD_TEXTS, a, b, a, b[:300] + a[200:520] + b[300:], "x" + a[:400], a[1:99] + "!", a[300:401] * 3,
              *(f"{i} {b[100:260]} {i * i}" for i in range(40))]
     rows = sorted(repeated_passages.drop_repeated_passages(frame(spark, texts)).collect(), key=lambda r: r.id)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert [bytes(r.kept) for r in rows] == plain(texts, 100)
     for r, t in zip(rows, texts):
         assert r.n_bytes == len((t or "").encode()) == len(r.kept) + sum(s.until - s.lo for s in r.spans)
