@@ -4,6 +4,10 @@ For each host, the pages that contain a line are divided by all pages of the hos
 above a given share are boilerplate there and leave every page of that host. Pages with the
 same text count once, so that many copies of one page don't turn its content into
 boilerplate. Only DataFrame functions are used.
+
+Boilerplate comes from a template, and a site has one for each of its sections, so a footer
+or menu need not be on most pages: one of dozens of sections holds a few percent of them. What
+people write is on one page, or on the few that quote it. The share between the two is 1%.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ with pages as (select coalesce(source, '') as host, text, string_split(text, chr
 totals as (select host, count(*) as pages from pages group by 1),
 common as (select host, line from (select distinct host, text, unnest(lines) as line from pages)
            join totals using (host) where regexp_matches(line, '[^ \t\n\r\f\v]')
-           group by host, line, pages having count(*) >= 10 and count(*) > 0.1 * pages),
+           group by host, line, pages having count(*) >= 10 and count(*) > 0.01 * pages),
 own as (select host, list(line) as common from common group by 1)
 select doc_id, case when common is null then text
          else array_to_string(list_filter(string_split(text, chr(10)), lambda x: not list_contains(common, x)), chr(10))
@@ -32,7 +36,7 @@ from documents left join own on host = coalesce(source, '')
 
 
 def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text",
-                      max_share: float = 0.1, min_pages: int = 10) -> DataFrame:
+                      max_share: float = 0.01, min_pages: int = 10) -> DataFrame:
     """Per host, the hashes of its boilerplate lines: ``host, lines``.
 
     A line is boilerplate on a host if more than ``max_share`` of the host's pages contain
@@ -52,7 +56,7 @@ def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str =
 
 
 def drop_boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text",
-                           max_share: float = 0.1, min_pages: int = 10) -> DataFrame:
+                           max_share: float = 0.01, min_pages: int = 10) -> DataFrame:
     """``docs`` without the boilerplate lines of each row's host, and ``n_lines_dropped``.
 
     Lines end at ``\\n``; blank ones stay. A null host is a host of its own (the same as an

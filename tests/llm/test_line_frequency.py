@@ -29,6 +29,17 @@ def test_lines_common_on_one_host_only(spark):
     assert out[205] == ("a copy\nof one page", 0)
 
 
+def left_of(spark, texts: list[str]) -> list[str]:
+    """What stays of one host's pages."""
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    return [r.text for r in line_frequency.drop_boilerplate_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_footer_of_one_section(spark):
+    clean = [f"own {i}\nmore {i}" + "\nquoted" * (i >= 396) for i in range(400)]
+    assert left_of(spark, [t + "\nfooter" * (i < 12) for i, t in enumerate(clean)]) == clean
+
+
 def test_odd_texts_stay(spark):
     out = line_frequency.drop_boilerplate_lines(frame(spark, ODD_TEXTS)).orderBy("doc_id").collect()
     assert [r.text for r in out] == ODD_TEXTS
