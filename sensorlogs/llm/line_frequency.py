@@ -25,7 +25,7 @@ with pages as (select coalesce(source, '') as host, text, string_split(text, chr
 totals as (select host, count(*) as pages from pages group by 1),
 common as (select host, line from (select distinct host, text, unnest(lines) as line from pages)
            join totals using (host) where regexp_matches(line, '[^ \t\n\r\f\v]')
-           group by host, line, pages having count(*) >= 10 and count(*) > 0.01 * pages),
+           group by host, line, pages having count(*) >= 3 and count(*) > 0.01 * pages),
 own as (select host, list(line) as common from common group by 1)
 select doc_id, case when common is null then text
          else array_to_string(list_filter(string_split(text, chr(10)), lambda x: not list_contains(common, x)), chr(10))
@@ -36,12 +36,13 @@ from documents left join own on host = coalesce(source, '')
 
 
 def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text",
-                      max_share: float = 0.01, min_pages: int = 10) -> DataFrame:
+                      max_share: float = 0.01, min_pages: int = 3) -> DataFrame:
     """Per host, the hashes of its boilerplate lines: ``host, lines``.
 
     A line is boilerplate on a host if more than ``max_share`` of the host's pages contain
-    it, and at least ``min_pages`` do. As every such line takes that share of the pages, a
-    host has at most (its mean lines per page / ``max_share``) of them, however large it is."""
+    it, and at least ``min_pages`` do, as a share of one or two pages says nothing. As
+    every such line takes that share of the pages, a host has at most (its mean lines per
+    page / ``max_share``) of them, however large it is."""
     pages = docs.where(F.col(text_col).isNotNull()).select(
         F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
         F.xxhash64(text_col).alias("page"), F.col(text_col).alias("text"))
@@ -56,7 +57,7 @@ def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str =
 
 
 def drop_boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text",
-                           max_share: float = 0.01, min_pages: int = 10) -> DataFrame:
+                           max_share: float = 0.01, min_pages: int = 3) -> DataFrame:
     """``docs`` without the boilerplate lines of each row's host, and ``n_lines_dropped``.
 
     Lines end at ``\\n``; blank ones stay. A null host is a host of its own (the same as an

@@ -40,6 +40,12 @@ def test_footer_of_one_section(spark):
     assert left_of(spark, [t + "\nfooter" * (i < 12) for i, t in enumerate(clean)]) == clean
 
 
+def test_small_hosts(spark):
+    for pages in (5, 50):
+        clean = [f"own {i}" + "\nquoted" * (i >= pages - 2) for i in range(pages)]
+        assert left_of(spark, [t + "\nmenu" * (i < 3) for i, t in enumerate(clean)]) == clean
+
+
 def test_odd_texts_stay(spark):
     out = line_frequency.drop_boilerplate_lines(frame(spark, ODD_TEXTS)).orderBy("doc_id").collect()
     assert [r.text for r in out] == ODD_TEXTS
