@@ -28,10 +28,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, words=3)
-    return docs.join(groups.where("id = component_id").select(F.col("id").alias("doc_id")).distinct(), "doc_id",
-                     "left_semi").select(*docs.columns)
+    """Keeps one document of each near-duplicate group, that with the smallest id.
+
+    Ids may be null or repeated, so each row gets a number, which is stored with it: counted
+    again, the rows could get other numbers."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash.near_duplicates(numbered.select(key.alias("key"), "text"), id_col="key", words=3)
+    first = groups.where("id = component_id").select("id._row")
+    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

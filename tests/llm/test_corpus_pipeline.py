@@ -23,6 +23,14 @@ def test_each_stage_takes_effect(spark, data_root, scratch):
     assert bpe_chunks.decode(ranks, bytes(first.ids)).decode() == texts[0]
 
 
+def test_one_document_of_each_group_whatever_its_id(spark):
+    rows = [(None, prose(1, 120)), (5, prose(2, 120)), (5, prose(2, 120)), (5, prose(3, 120)), (4, prose(3, 120)),
+            (None, prose(4, 120)), (None, prose(4, 120)), (9, prose(4, 120))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[1], rows[4], rows[7]], key=str)
+
+
 def test_odd_tables(spark, data_root):
     ids = {r.doc_id for r in jobs.documents(spark, f"{data_root}/odd").collect()}
     assert {r.doc_id for r in corpus_pipeline.run(spark, f"{data_root}/odd").collect()} < ids
