@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlogs.session import ship_package
+from sensorlogs.store import stored
 
 BLOCK_ITEMS = 16
 K1, B = 1.2, 0.75
@@ -54,16 +55,18 @@ def question_and_answer(item: str, answer: str | None) -> tuple[list[str], list[
 class ItemIndex:
     """Inverted index over ``(item_id, question words, answer words)``.
 
-    An item's BM25 weights are divided by their sum, so a text with all its words scores 1."""
+    An item's BM25 weights are divided by their sum, so a text with all its words scores 1.
+    If these are only some of a benchmark's items, ``whole`` tells of all of them how many have
+    words, their mean number of words, and how many contain each word that occurs here."""
 
-    def __init__(self, items: list[tuple[int, list[str], list[str]]], block_items: int = BLOCK_ITEMS):
+    def __init__(self, items: list[tuple[int, list[str], list[str]]], block_items: int = BLOCK_ITEMS,
+                 whole: tuple[int, float, dict[str, int]] | None = None):
         self.items = [(i, shingles(q), shingles(a)) for i, q, a in items if q or a]
         self.runs = {run for _, *parts in self.items for part in parts for run in part}
         counts = [Counter(q + a) for _, q, a in items if q or a]
-        n, self.block_items = len(counts), block_items
-        self.n_blocks = -(-n // block_items)
-        df = Counter(w for c in counts for w in c)
-        mean = sum(sum(c.values()) for c in counts) / max(1, n)
+        self.block_items, self.n_blocks = block_items, -(-len(counts) // block_items)
+        n, mean, df = whole or (len(counts), sum(sum(c.values()) for c in counts) / max(1, len(counts)),
+                                Counter(w for c in counts for w in c))
         postings: dict[str, list[tuple[int, float]]] = {}
         for item, c in enumerate(counts):
             norm = K1 * (1 - B + B * sum(c.values()) / mean)
@@ -126,15 +129,38 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
     rows = items.select(F.col("item_id").cast("long"), F.col("text"), answer.alias("answer"))
     size = rows.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("answer"), F.lit(0)))).first()[0] or 0
     parts = size // index_bytes + 1
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    if parts > 1:
+        words = stored(_item_words(rows), "benchmark-words")
+        n, mean = words.agg(F.count(F.lit(1)), F.avg("n_words")).first()
+        each = words.select("part", F.explode("words").alias("word"))
+        frequencies = stored(each.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "benchmark-word-frequencies")
     out = None
     for part in range(parts):
-        own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        index = spark.sparkContext.broadcast(ItemIndex([(r.item_id, *question_and_answer(r.text, r.answer)) for r in own]))
+        own = rows.where(F.col("part") == part).collect()
+        whole = None
+        if parts > 1:
+            here = each.where(F.col("part") == part).select("word").distinct()
+            whole = n, mean, dict(map(tuple, frequencies.join(here, "word", "left_semi").select("word", "n").collect()))
+        index = spark.sparkContext.broadcast(
+            ItemIndex([(r.item_id, *question_and_answer(r.text, r.answer)) for r in own], whole=whole))
         found = _search(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), index, threshold, overlap)
         out = found if out is None else out.union(found)
     return out
 
 
+def _item_words(items: DataFrame) -> DataFrame:
+    """``part, n_words, words`` of each item that has words: their number and the distinct ones."""
+    @F.arrow_udf("struct<n_words: long, words: array<string>>")
+    def found(texts: pa.Array, answers: pa.Array) -> pa.Array:
+        words = [words_of(t.as_py()) + words_of(a.as_py()) for t, a in zip(texts, answers)]
+        return pa.StructArray.from_arrays([pa.array([len(w) for w in words], pa.int64()),
+                                           pa.array([sorted(set(w)) for w in words], pa.list_(pa.string()))],
+                                          ["n_words", "words"])
+
+    return items.select("part", found("text", "answer").alias("_w")).select("part", "_w.*").where("n_words > 0")
+
+
 def _search(docs: DataFrame, index, threshold: float, overlap: float) -> DataFrame:
     @F.arrow_udf("array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>")
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

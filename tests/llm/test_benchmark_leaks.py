@@ -33,3 +33,11 @@ def test_leaks(spark):
         assert sorted((r.doc_id, r.item_id) for r in rows) == [(n, 5), (n + 2, 3), (n + 2, 9)]
         assert all(min(r.score, r.question_overlap, r.answer_overlap) > 0.99 for r in rows)
     assert leaks.find_leaks(frame(spark, texts), items.limit(0)).count() == 0
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    items = spark.createDataFrame([*enumerate(ITEMS), (90, None), (91, "")], "item_id long, text string")
+    texts = [" ".join(t.split()[:k]) for t in ITEMS for k in (18, 24)]
+    one, many = ({(r.doc_id, r.item_id): r.score for r in leaks.find_leaks(
+        frame(spark, texts), items, threshold=0.3, overlap=0.0, index_bytes=size).collect()} for size in (leaks.INDEX_BYTES, 3000))
+    assert one and one == many
