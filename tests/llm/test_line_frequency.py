@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import compare
 import duckdb
-from texts import ODD_TEXTS, frame
+from texts import ODD_TEXTS, frame, prose
 
 from sensorlogs.llm import jobs, line_frequency
 
@@ -46,6 +46,13 @@ def test_small_hosts(spark):
         assert left_of(spark, [t + "\nmenu" * (i < 3) for i, t in enumerate(clean)]) == clean
 
 
+def test_copies_with_other_words_count_once(spark):
+    words = prose(1, 150).split()
+    copies = [" ".join([*words[:i], f"changed{i}", *words[i + 1:]]) + "\nlast line of the copied text" for i in range(60)]
+    clean = copies + [prose(i, 40) for i in range(100, 200)]
+    assert left_of(spark, [t + "\nfooter" * (i % 20 == 0) for i, t in enumerate(clean)]) == clean
+
+
 def test_odd_texts_stay(spark):
     out = line_frequency.drop_boilerplate_lines(frame(spark, ODD_TEXTS)).orderBy("doc_id").collect()
     assert [r.text for r in out] == ODD_TEXTS
