@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlogs.llm import (benchmark_leaks, bpe_chunks, line_frequency, packed_ids, quality_rules,
+from sensorlogs.llm import (benchmark_leaks, bpe_chunks, jaccard_join, line_frequency, packed_ids, quality_rules,
                             repeated_passages, shard_table, simhash, token_counts, warc)
 from sensorlogs.sources.tables import Tables
 
@@ -80,6 +80,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "component_id")
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest document of each group whose texts share most of their five-word runs."""
+    return jaccard_join.similar_groups(documents(spark, tables_dir)).withColumnRenamed("id", "doc_id")
+
+
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that each document contains."""
     return benchmark_leaks.find_leaks(documents(spark, tables_dir), Tables(spark, tables_dir).read("benchmark"))
