@@ -200,3 +200,19 @@ def shared_codes(equipment: DataFrame) -> DataFrame:
                  F.sum("_records").cast("bigint").alias("records"),
                  F.count(F.lit(1)).alias("_machines"))
             .where(F.col("_machines") >= 2).drop("_machines"))
+
+
+#: A run of letters and digits with at least one digit, taken as a whole.
+_NUMBERED = r"(?<![\p{L}\p{Nd}])\p{L}*+\p{Nd}[\p{L}\p{Nd}]*+"
+
+
+def log_line_formats(lines: DataFrame) -> DataFrame:
+    """Lines per format, where a format is the line with ``#`` for each word or number that has
+    a digit, and how many of them lack which field after parsing. The example is the format's
+    first line by file name and position."""
+    missing = {"no_sensor": grammar.sensor_field, "null_time": grammar.timestamp_field,
+               "null_temperature": grammar.temperature_field, "null_vibration": grammar.vibration_field}
+    value = F.col("value")
+    return (lines.withColumn("format", F.regexp_replace(value, _NUMBERED, "#")).groupBy("format")
+            .agg(F.count(F.lit(1)).alias("lines"), *[F.count_if(field(value).isNull()).alias(c) for c, field in missing.items()],
+                 F.min_by("value", F.struct("file_name", "line_no")).alias("example")))

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlogs.operators.enrich import enrich, stored_lookup, with_event_date
 from sensorlogs.operators.parse import parse_lines
-from sensorlogs.plans.sinks import append_partitioned, append_table, read_equipment_logs
+from sensorlogs.plans.sinks import append_partitioned, append_table, append_through_connector, read_equipment_logs
 from sensorlogs.schemas import EQUIPMENT_LOG_COLUMNS
-from sensorlogs.session import work_dir
+from sensorlogs.session import ship_package, work_dir
 from sensorlogs.sources.logs import read_log_files, write_log_files
 from sensorlogs.sources.lookups import (read_equipment, read_sensor_map, write_equipment_json,
                                         write_sensor_map_csv)
@@ -39,7 +39,8 @@ def process_logs(spark: SparkSession, input_uri: str | list[str], equipment_sens
                  options: dict[str, str] | None = None, equipment_schema: str | None = None) -> None:
     """Loads the log files at ``input_uri`` into ``target`` (a path or table name),
     partitioned by event_date. Loading the same files again appends the same rows
-    again. With ``fmt`` the rows go through that connector format and ``options``.
+    again. With ``fmt`` the rows go to table ``target`` through that connector, which gets
+    ``options`` and partitions the table itself, so ``event_date`` is left out.
     ``equipment_schema`` (e.g. ``sources.lookups.EQUIPMENT_DDL``) skips the schema
     inference pass over a large asset register."""
     rows = equipment_log(read_log_files(spark, input_uri),
@@ -48,7 +49,7 @@ def process_logs(spark: SparkSession, input_uri: str | list[str], equipment_sens
     if fmt is None:
         append_partitioned(rows, target, ["event_date"])
     else:
-        append_table(rows, target, fmt, options, ["event_date"])
+        append_through_connector(rows.drop("event_date"), fmt, target, options)
 
 
 def export_inputs(tables: Tables, root: str) -> dict[str, str]:
@@ -113,10 +114,6 @@ def main(argv: list[str] | None = None) -> None:
                  a.format, opts, a.equipment_schema)
 
 
-if __name__ == "__main__":
-    main()
-
-
 def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appends the loaded rows twice to a fresh day-partitioned location and reads it
     back: an append never deduplicates, so every row is there twice."""
@@ -136,6 +133,23 @@ def sink_warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     database = "sensorlogs_" + root.rsplit("-", 1)[-1]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
     name = f"{database}.equipment_logs"
-    append_table(enriched_readings(Tables(spark, tables_dir)).select(*OUTPUT_COLUMNS), name,
-                 partition_by=["event_date"])
+    append_table(enriched_readings(Tables(spark, tables_dir)).select(*OUTPUT_COLUMNS), name, ["event_date"])
     return spark.table(name).select(*OUTPUT_COLUMNS)
+
+
+def load_warehouse_connector(spark: SparkSession, tables_dir: str, fmt: str = "folder_warehouse", table: str = "raw_logs.equipment_logs",
+                             options: dict[str, str] | None = None) -> DataFrame:
+    """Loads the enriched rows into a new warehouse table through its connector and returns
+    the table's rows. By default the warehouse is a folder (``sources.folder_warehouse``)."""
+    from sensorlogs.plans.readings import enriched_readings
+    from sensorlogs.sources.folder_warehouse import FolderWarehouse
+    if fmt == FolderWarehouse.name():
+        spark.dataSource.register(FolderWarehouse)
+        options = {"stagingLocation": work_dir(spark, "warehouse"), **(options or {})}
+    ship_package(spark)
+    append_through_connector(enriched_readings(Tables(spark, tables_dir)).select(*EQUIPMENT_LOG_COLUMNS), fmt, table, options)
+    return spark.read.format(fmt).options(**(options or {})).load(table)
+
+
+if __name__ == "__main__":
+    main()

@@ -8,17 +8,20 @@ lines" use every log line, wired sensor or not.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlogs.operators import (arrivals, failures, quality, sampling, search, sensors,
-                                  stats)
+                                  stats, wiring)
 from sensorlogs.operators.enrich import sensor_lookup
 from sensorlogs.operators.graph import shared_sensor_components as _components
 from sensorlogs.operators.parse import extract_tokens, parse_lines
+from sensorlogs.plans.batch import equipment_log
 from sensorlogs.plans.readings import enriched_readings, lookup, parsed_lines
 from sensorlogs.session import work_dir
-from sensorlogs.sources.gzip import gzip_lines, undecodable
+from sensorlogs.sources.gzip import gzip_lines, salvaged_lines, undecodable
 from sensorlogs.sources.tables import Tables
 
 READING_COLUMNS = ["equipment_id", "code", "group_name", "sensor_id", "event_timestamp",
@@ -51,6 +54,17 @@ def read_gzip_uploads(spark: SparkSession, tables_dir: str, undecodable_path: st
     return gzip_lines(blobs)
 
 
+def salvage_failed_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that can still be read from compressed uploads that were cut short or damaged."""
+    t = _t(spark, tables_dir)
+    return equipment_log(salvaged_lines(t.log_blobs), t.equipment_sensors, t.equipment, carry=("name", "line_no"))
+
+
+def log_line_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The formats of the raw lines and how well each one parses."""
+    return quality.log_line_formats(_t(spark, tables_dir).log_lines)
+
+
 def search_log_lines(spark: SparkSession, tables_dir: str, term: str = "bus reset") -> DataFrame:
     """Raw lines containing ``term``, ignoring letter case."""
     return search.search_lines(_t(spark, tables_dir).log_lines, term)
@@ -107,6 +121,23 @@ def shared_sensor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _components(_t(spark, tables_dir).equipment_sensors)
 
 
+def lookup_drift(spark: SparkSession, tables_dir: str, before: dt.datetime | None = None,
+                 after: dt.datetime | None = None) -> DataFrame:
+    """Per sensor, its machines in two exports of the wiring list and whether they changed."""
+    return wiring.lookup_drift(_t(spark, tables_dir).read("wiring_exports"), before, after)
+
+
+def wiring_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when until when each sensor was wired to which machine."""
+    return wiring.wiring_history(_t(spark, tables_dir).read("wiring_exports"))
+
+
+def equipment_log_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with the machine that its sensor was wired to when it was logged."""
+    t = _t(spark, tables_dir)
+    return wiring.enrich_as_of(parse_lines(t.log_lines), t.read("wiring_exports"), t.equipment)
+
+
 # --- loaded readings -------------------------------------------------------------
 
 def loaded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,6 +180,11 @@ def failure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.failure_episodes(loaded_readings(spark, tables_dir))
 
 
+def failure_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per equipment group, how likely a machine is to run a number of days after a failure."""
+    return failures.failure_survival(failure_episodes(spark, tables_dir), _t(spark, tables_dir).equipment)
+
+
 def failure_rank_in_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense rank of machines by failures within their group."""
     return failures.failure_rank_in_group(loaded_readings(spark, tables_dir))

@@ -553,3 +553,70 @@ SELECT sensor_id, CAST(event_timestamp AS DATE) AS day, count(*) AS lines,
        max(temperature) AS temperature_max
 FROM parsed WHERE sensor_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY 1, 2
 """
+
+EQUIPMENT_LOG_AS_OF = "WITH " + PARSED_LINES_CTE + """
+, times AS (SELECT DISTINCT exported_at AT TIME ZONE 'UTC' AS t FROM wiring_exports), timed AS (
+  SELECT *, coalesce((SELECT max(t) FROM times WHERE t <= event_timestamp), (SELECT min(t) FROM times)) AS exported_at
+  FROM parsed
+)
+SELECT e.equipment_id, e.code, e.group_name, w.sensor_id, p.event_timestamp, p.temperature, p.vibration,
+       CAST(p.event_timestamp AS DATE) AS event_date, p.exported_at
+FROM timed p JOIN wiring_exports w ON w.sensor_id = p.sensor_id AND w.exported_at AT TIME ZONE 'UTC' = p.exported_at
+JOIN equipment e ON e.equipment_id = w.equipment_id
+"""
+
+LOOKUP_DRIFT = """
+WITH ends AS (SELECT min(exported_at) AS a, max(exported_at) AS b FROM wiring_exports), sides AS (
+  SELECT sensor_id,
+         coalesce(list_sort(list(DISTINCT equipment_id) FILTER (WHERE exported_at = a)), []) AS equipment_before,
+         coalesce(list_sort(list(DISTINCT equipment_id) FILTER (WHERE exported_at = b)), []) AS equipment_after
+  FROM wiring_exports, ends WHERE sensor_id IS NOT NULL AND exported_at IN (a, b) GROUP BY 1
+)
+SELECT *, equipment_before <> equipment_after AS changed FROM sides
+"""
+
+WIRING_HISTORY = """
+WITH times AS (
+  SELECT t, lag(t) OVER (ORDER BY t) AS earlier FROM (SELECT DISTINCT exported_at AS t FROM wiring_exports)
+), wired AS (
+  SELECT DISTINCT sensor_id, equipment_id, exported_at AS t FROM wiring_exports WHERE sensor_id IS NOT NULL
+), starts AS (
+  SELECT w.* FROM wired w JOIN times USING (t) LEFT JOIN wired p
+    ON p.sensor_id = w.sensor_id AND p.equipment_id = w.equipment_id AND p.t = times.earlier WHERE p.t IS NULL
+)
+SELECT sensor_id, equipment_id, s.t AS valid_from,
+       (SELECT min(x.t) FROM times x WHERE x.t > s.t AND NOT EXISTS (
+          SELECT 1 FROM wired w WHERE w.sensor_id = s.sensor_id AND w.equipment_id = s.equipment_id AND w.t = x.t)) AS valid_to
+FROM starts s
+"""
+
+FAILURE_SURVIVAL = "WITH episodes AS (" + FAILURE_EPISODES + """
+), spans AS (
+  SELECT equipment_id, episode_end, lead(episode_start) OVER (PARTITION BY equipment_id ORDER BY episode_start) AS following,
+         max(episode_end) OVER () AS newest FROM episodes
+), intervals AS (
+  SELECT group_name, following IS NOT NULL AS closed,
+         CAST(floor((epoch(coalesce(following, newest)) - epoch(episode_end)) / 86400) AS INTEGER) AS days
+  FROM spans JOIN (SELECT DISTINCT equipment_id, group_name FROM equipment) USING (equipment_id)
+), steps AS (
+  SELECT f.group_name, f.days, count(*) AS failures,
+         (SELECT count(*) FROM intervals i WHERE i.group_name IS NOT DISTINCT FROM f.group_name AND i.days >= f.days) AS at_risk
+  FROM intervals f WHERE closed GROUP BY 1, 2
+)
+SELECT group_name, days, at_risk, failures,
+       product(1 - failures / at_risk) OVER (PARTITION BY group_name ORDER BY days) AS survival
+FROM steps
+"""
+
+LOG_LINE_FORMATS = "WITH " + PARSED_LINES_CTE + r"""
+SELECT regexp_replace(value, '[\p{L}\p{Nd}]*\p{Nd}[\p{L}\p{Nd}]*', '#', 'g') AS format, count(*) AS lines,
+       count(*) FILTER (WHERE sensor_id IS NULL) AS no_sensor, count(*) FILTER (WHERE event_timestamp IS NULL) AS null_time,
+       count(*) FILTER (WHERE temperature IS NULL) AS null_temperature,
+       count(*) FILTER (WHERE vibration IS NULL) AS null_vibration,
+       arg_min(value, (file_name, line_no)) AS example
+FROM parsed GROUP BY 1
+"""
+
+WAREHOUSE_ROWS = "WITH " + ENRICHED_CTE + """
+SELECT equipment_id, code, group_name, sensor_id, event_timestamp, temperature, vibration FROM enriched
+"""

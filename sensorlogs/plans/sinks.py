@@ -64,18 +64,20 @@ def append_partitioned(df: DataFrame, target: str, partition_by: list[str],
         w.saveAsTable(target)
 
 
-def append_table(df: DataFrame, name: str, fmt: str | None = None,
-                 options: dict[str, str] | None = None, partition_by: list[str] | None = None) -> None:
-    """Appends to a named table through a catalog (``fmt`` None) or an external
-    connector format with its own options (for example a warehouse connector with a
-    staging bucket and day partitioning)."""
-    if fmt is None:
-        append_partitioned(df, name, partition_by or [], "parquet", options)
-        return
-    w = df.write.mode("append").format(fmt).options(**(options or {}))
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(name)
+#: Tells a warehouse connector to partition the table by calendar day itself.
+BY_EVENT_DAY = {"partitionType": "DAY", "partitionField": "event_timestamp"}
+
+
+def append_table(df: DataFrame, name: str, partition_by: list[str]) -> None:
+    """Appends to a table of the session's catalog, created on first use."""
+    append_partitioned(df, name, partition_by)
+
+
+def append_through_connector(df: DataFrame, fmt: str, table: str, options: dict[str, str] | None = None) -> None:
+    """Hands ``df`` to an external warehouse's connector, to be appended to ``table``. The
+    connector gets ``options`` (such as its staging location) as they are, partitions the
+    table by event day unless they say otherwise, and creates it on the first load."""
+    df.write.format(fmt).mode("append").options(**{**BY_EVENT_DAY, **(options or {})}).save(table)
 
 
 def read_equipment_logs(spark: SparkSession, target: str) -> DataFrame:

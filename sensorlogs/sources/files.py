@@ -92,6 +92,24 @@ def write_grouped_lines(lines: DataFrame, root: str, path_col: str, order_col: s
     return ordered.mapInPandas(write, SUMMARY_SCHEMA)
 
 
+def write_named_bytes(objects: DataFrame, root: str, path_col: str, content_col: str) -> DataFrame:
+    """Writes each row's bytes as the file ``root/<path>``. Returns the lazy per-file summary."""
+    root = root.rstrip("/")
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = resolve(root)
+        for pdf in batches:
+            done = []
+            for path, content in zip(pdf[path_col], pdf[content_col]):
+                f = _AtomicFile(fs, f"{base}/{path}")
+                f.write(bytes(content), 0)
+                done.append(f.commit())
+            yield pd.DataFrame(done, columns=["path", "lines", "bytes"])
+
+    ship_package(objects.sparkSession)
+    return objects.select(path_col, content_col).mapInPandas(write, SUMMARY_SCHEMA)
+
+
 def write_partition_files(df: DataFrame, root: str, render: Callable[[pd.DataFrame], bytes],
                           head: bytes = b"", tail: bytes = b"", suffix: str = "",
                           separator: bytes = b"") -> DataFrame:
@@ -125,6 +143,18 @@ def write_partition_files(df: DataFrame, root: str, render: Callable[[pd.DataFra
     return df.mapInPandas(write, SUMMARY_SCHEMA)
 
 
+def write_file(uri: str, data: bytes) -> None:
+    """Writes one small file from the driver."""
+    f = _AtomicFile(*resolve(uri))
+    f.write(data, 0)
+    f.commit()
+
+
+def make_folder(uri: str) -> None:
+    fs, path = resolve(uri)
+    fs.create_dir(path, recursive=True)
+
+
 def run(summary: DataFrame) -> tuple[int, int]:
     """Evaluates a writer's summary and returns (files, lines) -- one small row."""
     row = summary.agg(F.count(F.lit(1)).alias("files"),

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlogs.sources.files import run, write_partition_files
+from sensorlogs.sources.files import run, write_file, write_partition_files
 
 CRLF = "\r\n"
 WIRING_COLUMNS = ("equipment_id", "sensor_id")
@@ -34,8 +34,10 @@ def write_sensor_map_csv(wiring: DataFrame, root: str) -> tuple[int, int]:
     head = (";".join(WIRING_COLUMNS) + CRLF).encode()
     # As strings, since pandas would turn a column of ids with a NULL into floats.
     cells = wiring.select(*[F.col(c).cast("string").alias(c) for c in WIRING_COLUMNS])
-    return run(write_partition_files(cells, root, _render_csv,
-                                     head=head, suffix=".csv"))
+    done = run(write_partition_files(cells, root, _render_csv, head=head, suffix=".csv"))
+    if not done[0]:  # an export without rows still has its header
+        write_file(f"{root}/part-00000.csv", head)
+    return done
 
 
 def read_sensor_map(spark: SparkSession, path: str) -> DataFrame:
@@ -62,9 +64,12 @@ def _render_json(pdf: pd.DataFrame) -> bytes:
 def write_equipment_json(equipment: DataFrame, root: str) -> tuple[int, int]:
     """Writes the register under ``root`` as JSON arrays of objects spread over
     tab-indented CRLF lines (one array per part file); NULL is written as null."""
-    return run(write_partition_files(equipment, root, _render_json, head=("[" + CRLF).encode(),
+    done = run(write_partition_files(equipment, root, _render_json, head=("[" + CRLF).encode(),
                                      tail=(CRLF + "]" + CRLF).encode(), suffix=".json",
                                      separator=("," + CRLF).encode()))
+    if not done[0]:
+        write_file(f"{root}/part-00000.json", ("[" + CRLF + "]" + CRLF).encode())
+    return done
 
 
 def read_equipment(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -73,6 +73,11 @@ CASES = {
     "project_equipment_log": S.EQUIPMENT_LOG_ROWS,
     "join_sensor_logs": S.EQUIPMENT_LOG_ROWS,
     "register_views": S.CLEANED_LOGS_VIEW,
+    "equipment_log_as_of": S.EQUIPMENT_LOG_AS_OF,
+    "lookup_drift": S.LOOKUP_DRIFT,
+    "wiring_history": S.WIRING_HISTORY,
+    "failure_survival": S.FAILURE_SURVIVAL,
+    "log_line_formats": S.LOG_LINE_FORMATS,
 }
 
 

@@ -140,8 +140,8 @@ def test_gzip_streaming_matches_whole_decompression():
     payload = b"".join(b"row %d\r\n" % i for i in range(200_000))
     blob = gzip.compress(payload)
     assert is_decodable(blob)
-    from sensorlogs.sources.gzip import _lines
-    assert list(_lines(blob)) == payload.decode().splitlines()
+    from sensorlogs.sources.gzip import gzip_text_lines
+    assert list(gzip_text_lines(blob)) == payload.decode().splitlines()
     assert not is_decodable(zlib.compress(payload))
 
 
