@@ -155,6 +155,32 @@ def _with_places(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("id", "version", F.explode(find("text")).alias("p")).select("id", "version", "p.*")
 
 
+def longest_start(texts: list[bytes]) -> int:
+    """Length of the longest start that two of ``texts`` have in common."""
+    texts, best = sorted(texts), 0
+    for a, b in zip(texts, texts[1:]):
+        while best < min(len(a), len(b)) and a[:best + 1] == b[:best + 1]:
+            best += 1
+    return best
+
+
+def rows_to_sort(pieces: list[int], texts: list[bytes], cores: list[int], size: int, length: int) -> list[int]:
+    """Rows of a batch, sorted by piece, that may share a string of ``length`` with another.
+    On both sides of their core, enough bytes must agree. The first and last piece may go on in
+    other batches, so their rows always stay."""
+    out, start = [], 0
+    for end in range(1, len(pieces) + 1):
+        if end < len(pieces) and pieces[end] == pieces[start]:
+            continue
+        rows = range(start, end)
+        if start == 0 or end == len(pieces) or (
+                longest_start([texts[i][:cores[i]][::-1] for i in rows]) + size
+                + longest_start([texts[i][cores[i] + size:] for i in rows]) >= length):
+            out += rows
+        start = end
+    return out
+
+
 def _equal_strings(rows: DataFrame, length: int) -> DataFrame:
     """``id, version, start, last, digest`` of strings in ``rows`` (``id, version, lo, core,
     piece, bytes``, sorted by piece), by suffix arrays over blocks of rows. Without a digest,
@@ -167,6 +193,9 @@ def _equal_strings(rows: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             texts, pieces, row = batch.column("bytes").to_pylist(), batch.column("piece").to_pylist(), 0
             cores = np.subtract(batch.column("core"), batch.column("lo")).tolist()
+            few = rows_to_sort(pieces, texts, cores, size, length)
+            batch = batch.take(pa.array(few, pa.int64()))
+            texts, pieces, cores = ([x[i] for i in few] for x in (texts, pieces, cores))
             while row < len(texts):
                 first_row, joined, owner, begin, symbol = row, [], [], [], 257
                 while row < len(texts) and len(joined) < BLOCK:
@@ -217,16 +246,16 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``id, version, lo, until``: byte ranges of ``docs`` (``id, version, text``) made up of
     strings that occur earlier. Ranges may overlap."""
     found = stored(_with_places(docs, length), "places")
-    shared = stored(found.groupBy("piece").agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("mixed"))
-                    .where("n > 1").drop("n"), "shared-pieces")
+    shared = stored(found.groupBy("piece").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-pieces")
     members = stored(found.join(shared, "piece"), "places-of-shared-pieces")
-    first = stored(members.groupBy("piece", "around", "mixed")
+    first = stored(members.groupBy("piece", "around")
                    .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "version", "lo", "hi", "core")).alias("first")),
                    "first-places")
     later = (members.join(first.where("n > 1").select("piece", "around", "first"), ["piece", "around"])
              .where(F.struct("id", "version", "lo", "hi", "core") > F.col("first"))
              .select("id", "version", "lo", (F.col("hi") + length).alias("until")))
-    wanted = (first.where("mixed").select("first.*", "piece", "around").groupBy("id", "version")
+    mixed = first.groupBy("piece").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("piece")
+    wanted = (first.join(mixed, "piece").select("first.*", "piece", "around").groupBy("id", "version")
               .agg(F.collect_list(F.struct("piece", "around", "lo", "hi", "core")).alias("wanted")))
     texts = docs.select(F.col("id").alias("i"), F.col("version").alias("v"), "text").join(
         wanted, F.col("i").eqNullSafe(F.col("id")) & (F.col("v") == F.col("version")))
@@ -253,9 +282,23 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     are one document listed again and get equal results; different texts of one id are
     ordered by their hash. Other columns are left out."""
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
-        "version", F.xxhash64("text"))
-    ranges = repeats(docs, length).groupBy("id", "version").agg(F.collect_set(F.struct("lo", "until")).alias("ranges"))
+    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Texts of one id are told apart by their hash. Other texts do without, so that less is shuffled.
+    text_hash = F.xxhash64("text")
+    several = stored(docs.groupBy("id").agg(F.min(text_hash).alias("lo"), F.max(text_hash).alias("hi")).where("lo < hi")
+                     .select(F.col("id").alias("of"), F.lit(True).alias("several")), "ids-of-several-texts")
+    version = F.when(F.col("several"), text_hash).otherwise(F.lit(0))
+    docs = docs.join(several, docs["id"].eqNullSafe(several["of"]), "left").select("id", "text", version.alias("version"))
+    # Of equal texts only the first takes part; the others are repeated as a whole.
+    size = F.octet_length("text")
+    sized = docs.select("id", "version", text_hash.alias("hash"), size.alias("size"), F.crc32("text").alias("sum"))
+    equal = (sized.groupBy("hash", "size", "sum").agg(F.min(F.struct("id")).alias("first"), F.max(F.struct("id")).alias("last"))
+             .where("first < last").select("hash", "size", "sum", "first"))
+    copies = stored(sized.join(equal, ["hash", "size", "sum"]).where(F.struct("id") > F.col("first"))
+                    .select("id", "version", "size").distinct(), "copied-texts")
+    same = docs["id"].eqNullSafe(copies["id"]) & (docs["version"] == copies["version"])
+    whole = copies.where(F.col("size") >= length).select("id", "version", F.lit(0).alias("lo"), F.col("size").alias("until"))
+    ranges = repeats(docs.join(copies, same, "left_anti"), length).union(whole).groupBy("id", "version").agg(F.collect_set(F.struct("lo", "until")).alias("ranges"))
 
     @F.arrow_udf("struct<spans:array<struct<lo:int,until:int>>,kept:binary>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:

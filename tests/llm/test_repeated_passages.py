@@ -50,3 +50,11 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = repeated_passages.drop_repeated_passages(docs).collect()
     assert sorted((r.id or 0, len(r.kept)) for r in rows) == [(0, 0), (0, len(text.encode())), (1, 0), (1, 0)]
     assert repeated_passages.drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_only_rows_that_may_share_a_string_are_sorted():
+    core = b"C" * 6
+    texts = [b"ab" + core + b"xy", b"ab" + core + b"xz", b"qb" + core + b"xy", b"rb" + core + b"zz", b"1" + core, b"2" + core]
+    rows = repeated_passages.rows_to_sort([1, 2, 2, 3, 3, 4], texts[:1] + texts, [2] * 6, 6, 9)
+    assert rows == [0, 1, 2, 5]
+    assert repeated_passages.longest_start([b"abc", b"b", b"abd", b"", b"a"]) == 2
