@@ -61,13 +61,12 @@ def boundaries(text: str, start: int, end: int) -> list[int]:
 def stitches(heads: list[list[int]], tails: list[list[int]], length: int) -> list[int]:
     """Where the pieces of a text begin and end. ``heads[k]`` and ``tails[k]`` are the
     boundaries that chunk ``k`` finds in its overlaps with the chunks before and after it.
-    Once two chunks share no boundary, the rest of the text stays one piece."""
+    Two chunks that share no boundary stay in one piece; each cut is valid by itself."""
     cuts = [0]
     for tail, head in zip(tails, heads[1:]):
         common = set(tail) & set(head)
-        if not common:
-            break
-        cuts.append(min(common))
+        if common:
+            cuts.append(min(common))
     return [*cuts, length]
 
 

@@ -22,3 +22,9 @@ def test_stitched_ids_are_those_of_whole_texts(spark):
             assert bytes(rows[i].ids) == b"".join(t.to_bytes(4, "little") for t in whole.encode_ordinary(text or ""))
             assert bytes(rows[i].decoded) == (text or "").encode()
     assert bpe_chunks.encode_texts(docs.limit(0), ranks).count() == 0
+
+
+def test_a_missing_boundary_joins_two_chunks_only():
+    heads, tails = [[], [110], [215], [310]], [[105], [210], [310], []]
+    assert bpe_chunks.stitches(heads, tails, 400) == [0, 310, 400]
+    assert bpe_chunks.stitches([[], [105], [1], [310]], [[105], [210], [310], []], 400) == [0, 105, 310, 400]
