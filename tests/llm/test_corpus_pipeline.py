@@ -34,3 +34,19 @@ def test_one_document_of_each_group_whatever_its_id(spark):
 def test_odd_tables(spark, data_root):
     ids = {r.doc_id for r in jobs.documents(spark, f"{data_root}/odd").collect()}
     assert {r.doc_id for r in corpus_pipeline.run(spark, f"{data_root}/odd").collect()} < ids
+
+
+def test_clashing_columns_and_odd_ids_survive_each_stage(spark, scratch):
+    """Two clean rows without id, one id for a leaking and a clean text, and extra columns."""
+    item = prose(60, 40)
+    rows = [(None, prose(1, 120)), (None, prose(2, 120)), (7, prose(3, 120)), (7, f"{prose(4, 120)} {item}"), (None, f"{prose(5, 120)} {item}")]
+    rows = [(i, t, "en", "s", 0, "mine", -1, k) for k, (i, t) in enumerate(rows)]
+    names = "doc_id long, text string, lang string, source string, n_chars long, kept string, n_words long, n_lines_dropped long"
+    docs = spark.createDataFrame(rows, names)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    left = {"decontamination": rows[:3]}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, scratch)
+        assert out.columns == docs.columns
+        got = [(*r[:4], 0, *r[5:]) for r in out.collect()]
+        assert sorted(got, key=str) == sorted(left.get(name, rows), key=str), name
