@@ -3,10 +3,15 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame; between stages the
 documents are written to the cluster's shared folder. All but the last return the columns of
 ``documents``. A text that a stage changes gets a new ``n_chars``.
+
+Ids may be null or repeated; no stage takes rows for one another because of them. Extra columns
+pass through, also those named like an operator's outputs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +21,24 @@ from sensorlogs.sources.tables import Tables
 from sensorlogs.store import stored
 
 
+def _aside(docs: DataFrame, used: tuple[str, ...], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``operator`` makes of ``docs``, in which only the ``used`` columns keep their names
+    meanwhile, so that none is taken for an output."""
+    names = {c: f"_aside_{i}" for i, c in enumerate(docs.columns) if c not in used}
+    out = operator(docs.withColumnsRenamed(names))
+    return out.select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leaves out texts that fail the quality rules, by themselves or with their source."""
-    return quality_rules.apply_host_rules(docs).where("kept").select(*docs.columns)
+    """Leaves out texts that fail the quality rules, by themselves or with their source. Null
+    and empty texts fail; repeated rows stay or go together."""
+    return _aside(docs, ("source", "text"), lambda d: quality_rules.apply_host_rules(d).where("kept"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes the boilerplate lines of each source out of its texts."""
-    out = line_frequency.drop_boilerplate_lines(docs)
+    """Takes the boilerplate lines of each source out of its texts. Null texts stay null, and
+    rows without a source count as one source."""
+    out = _aside(docs, ("source", "text"), line_frequency.drop_boilerplate_lines)
     return out.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
@@ -40,13 +55,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leaves out documents that contain an item of the benchmark."""
-    leaks = benchmark_leaks.find_leaks(docs, Tables(spark, tables_dir).read("benchmark"))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaking-documents"), "doc_id", "left_anti").select(*docs.columns)
+    """Leaves out documents that contain an item of the benchmark. Texts are told apart by
+    their hash, so equal ones go together; null texts contain nothing and stay."""
+    texts = docs.select(F.sha2("text", 256).alias("hash"), "text")
+    leaks = benchmark_leaks.find_leaks(texts, Tables(spark, tables_dir).read("benchmark"), id_col="hash")
+    leaking = stored(leaks.select(F.col("doc_id").alias("_hash")).distinct(), "leaking-texts")
+    return docs.join(leaking, F.sha2(docs["text"], 256) == leaking["_hash"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's token ids (little-endian 32-bit integers) and their number."""
+    """Each document's token ids (little-endian 32-bit integers) and their number; none for a
+    null or empty text."""
     encoded = bpe_chunks.encode_texts(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 

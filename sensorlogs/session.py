@@ -69,6 +69,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+PYTHON_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -77,11 +78,15 @@ def ship_package(spark: SparkSession) -> None:
     Jobs that run Python on executors (gzip decoding, file writers, streaming state
     machines) reference functions of this package. The package is zipped once per
     application on the driver and added with ``addPyFile``, which Spark distributes to
-    every executor, so nothing has to be installed on the cluster beforehand.
+    every executor, so nothing has to be installed on the cluster beforehand. Unless the
+    session says otherwise, it also bounds the bytes that a worker gets at a time: ten
+    thousand rows, Spark's own bound, may be long texts.
     """
     import os
     import zipfile
 
+    if spark.conf.get(PYTHON_BATCH, None) is None:
+        spark.conf.set(PYTHON_BATCH, "8m")
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
