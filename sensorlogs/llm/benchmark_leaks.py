@@ -10,10 +10,9 @@ five-word shingles with both the item's question and its answer.
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ BLOCK_ITEMS = 16
 K1, B = 1.2, 0.75
 SHINGLE = 5
 #: Bytes of items in one index. A larger benchmark is split over several, one after another.
-INDEX_BYTES = 64 << 20
+INDEX_BYTES = 16 << 20
 
 _WORD = re.compile(r"\w+")
 
@@ -37,9 +36,22 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def shingles(words: list[str]) -> set[tuple[str, ...]]:
-    """The runs of five words; all words if there are fewer."""
-    return {tuple(words[i:i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
+def run_hashes(numbers: np.ndarray, length: int) -> np.ndarray:
+    """The distinct 64-bit hashes of all runs of ``length`` word numbers, in ascending order."""
+    n = len(numbers) - length + 1
+    if length < 1 or n < 1:
+        return np.empty(0, np.uint64)
+    out = np.zeros(n, np.uint64)
+    for k in range(length):
+        out = (out ^ (numbers[k:k + n].astype(np.uint64) + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return np.unique(out)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``starts[0]`` to ``ends[0]`` (without), then the next range, and so on, in one array."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 def question_and_answer(item: str, answer: str | None) -> tuple[list[str], list[str]]:
@@ -57,60 +69,82 @@ class ItemIndex:
 
     An item's BM25 weights are divided by their sum, so a text with all its words scores 1.
     If these are only some of a benchmark's items, ``whole`` tells of all of them how many have
-    words, their mean number of words, and how many contain each word that occurs here."""
+    words, their mean number of words, and how many contain each word that occurs here.
+
+    Everything lies in flat arrays: the postings sorted by word and item, where each block of
+    a word's postings starts, and the hashes of the items' shingles."""
 
-    def __init__(self, items: list[tuple[int, list[str], list[str]]], block_items: int = BLOCK_ITEMS,
+    def __init__(self, items: Iterable[tuple[int, list[str], list[str]]], block_items: int = BLOCK_ITEMS,
                  whole: tuple[int, float, dict[str, int]] | None = None):
-        self.items = [(i, shingles(q), shingles(a)) for i, q, a in items if q or a]
-        self.runs = {run for _, *parts in self.items for part in parts for run in part}
-        counts = [Counter(q + a) for _, q, a in items if q or a]
-        self.block_items, self.n_blocks = block_items, -(-len(counts) // block_items)
-        n, mean, df = whole or (len(counts), sum(sum(c.values()) for c in counts) / max(1, len(counts)),
-                                Counter(w for c in counts for w in c))
-        postings: dict[str, list[tuple[int, float]]] = {}
-        for item, c in enumerate(counts):
-            norm = K1 * (1 - B + B * sum(c.values()) / mean)
-            weights = {w: math.log(1 + (n - df[w] + 0.5) / (df[w] + 0.5)) * k * (K1 + 1) / (k + norm) for w, k in c.items()}
-            total = sum(weights.values())
-            for w, x in weights.items():
-                postings.setdefault(w, []).append((item, x / total))
-        self.postings, self.maxima = {}, {}
-        for w, found in postings.items():
-            ids, values = np.array([i for i, _ in found]), np.array([x for _, x in found])
-            blocks, at = np.unique(ids // block_items, return_index=True)
-            self.postings[w] = (ids, values)
-            self.maxima[w] = (blocks, np.maximum.reduceat(values, at))
+        found: dict[str, int] = {}
+        self.items, parts, numbers = [], [0], array("q")
+        for item, *both in items:
+            if any(both):
+                self.items.append(item)
+                for words in both:
+                    numbers.extend(found.setdefault(w, len(found)) for w in words)
+                    parts.append(len(numbers))
+        # Words are numbered in alphabetical order, so weights add up alike in every index.
+        names = sorted(found)
+        self.words = {w: k for k, w in enumerate(names)}
+        renumbered = np.empty(len(names), np.int64)
+        renumbered[[found[w] for w in names]] = np.arange(len(names))
+        words = renumbered[np.frombuffer(numbers, np.int64)] if numbers else np.empty(0, np.int64)
+
+        runs = [words[a:b] for a, b in zip(parts, parts[1:])]
+        self.run_lengths = [min(SHINGLE, len(r)) for r in runs]
+        hashes = [run_hashes(r, n) for r, n in zip(runs, self.run_lengths)]
+        self.hashes = np.concatenate([np.empty(0, np.uint64), *hashes])
+        self.hashes_at = np.cumsum([0, *map(len, hashes)])
+
+        n_items, n_words = len(self.items), max(1, len(names))
+        sizes = np.diff(np.array(parts)[::2])
+        pairs, times = np.unique(words * n_items + np.repeat(np.arange(n_items), sizes), return_counts=True)
+        word, self.item = pairs // max(1, n_items), pairs % max(1, n_items)
+        n, mean, df = whole or (n_items, sizes.mean() if n_items else 1.0, None)
+        df = np.bincount(word, minlength=n_words) if df is None else np.array([df[w] for w in names])
+        norm = K1 * (1 - B + B * sizes[self.item] / mean)
+        weight = np.log(1 + (n - df[word] + 0.5) / (df[word] + 0.5)) * times * (K1 + 1) / (times + norm)
+        self.weight = weight / np.bincount(self.item, weight, n_items)[self.item]
+
+        self.n_blocks = -(-n_items // block_items)
+        block = word * max(1, self.n_blocks) + self.item // block_items
+        blocks, at = np.unique(block, return_index=True)
+        self.block, self.block_at = blocks % max(1, self.n_blocks), np.append(at, len(block))
+        self.block_max = np.maximum.reduceat(self.weight, at) if len(at) else self.weight
+        self.word_at = np.searchsorted(blocks // max(1, self.n_blocks), np.arange(len(names) + 1))
 
     def search(self, words: set[str], threshold: float) -> list[tuple[int, float]]:
-        """Positions and scores of all items that reach the threshold."""
-        known = [w for w in words if w in self.maxima]
-        if not known:
+        """Positions and scores of all items that reach the threshold. Only the postings of
+        blocks that can hold such an item are read."""
+        known = np.array(sorted(self.words[w] for w in words if w in self.words), np.int64)
+        listed = _ranges(self.word_at[known], self.word_at[known + 1])
+        bound = np.bincount(self.block[listed], self.block_max[listed], self.n_blocks)
+        listed = listed[bound[self.block[listed]] >= threshold - 1e-9]
+        if not len(listed):
             return []
-        blocks, highest = (np.concatenate(x) for x in zip(*(self.maxima[w] for w in known)))
-        bound = np.bincount(blocks, highest, self.n_blocks)
-        open_blocks = bound >= threshold - 1e-9
-        if not open_blocks.any():
-            return []
-        ids, values = (np.concatenate(x) for x in zip(*(self.postings[w] for w in known)))
-        inside = open_blocks[ids // self.block_items]
-        scores = np.bincount(ids[inside], values[inside], len(self.items))
+        read = _ranges(self.block_at[listed], self.block_at[listed + 1])
+        scores = np.bincount(self.item[read], self.weight[read], len(self.items))
         return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= threshold - 1e-9)]
 
     def matches(self, text: str, threshold: float, overlap: float) -> list[tuple[int, float, float, float]]:
         """``item_id, score, question overlap, answer overlap`` of verified items."""
         words = words_of(text)
-        own: dict[int, set] = {}  # by length, the text's runs of words that some item has too
+        candidates = self.search(set(words), threshold)
+        if not candidates:
+            return []
+        numbers = np.array([self.words.get(w, len(self.words)) for w in words], np.int64)
+        own: dict[int, np.ndarray] = {}  # the text's runs by their length
         out = []
-        for position, score in self.search(set(words), threshold):
-            item, *parts = self.items[position]
+        for position, score in candidates:
             shares = []
-            for part in parts:
-                n = len(next(iter(part), ()))
-                if n not in own:
-                    own[n] = self.runs.intersection(zip(*(words[k:] for k in range(n))))
-                shares.append(len(part & own[n]) / len(part) if part else 1.0)
+            for part in (2 * position, 2 * position + 1):
+                n, runs = self.run_lengths[part], self.hashes[self.hashes_at[part]:self.hashes_at[part + 1]]
+                if n and n not in own:
+                    own[n] = run_hashes(numbers, n)
+                shares.append(float(np.isin(runs, own[n]).mean()) if n else 1.0)
             if min(shares) >= overlap:
-                out.append((item, score, *shares))
+                out.append((self.items[position], score, *shares))
         return out
 
 
@@ -143,7 +177,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
             here = each.where(F.col("part") == part).select("word").distinct()
             whole = n, mean, dict(map(tuple, frequencies.join(here, "word", "left_semi").select("word", "n").collect()))
         index = spark.sparkContext.broadcast(
-            ItemIndex([(r.item_id, *question_and_answer(r.text, r.answer)) for r in own], whole=whole))
+            ItemIndex(((r.item_id, *question_and_answer(r.text, r.answer)) for r in own), whole=whole))
         found = _search(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), index, threshold, overlap)
         out = found if out is None else out.union(found)
     return out

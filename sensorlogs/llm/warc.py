@@ -32,6 +32,8 @@ from sensorlogs.store import stored
 #: Smaller payloads are always stored: a reference would save nothing.
 LEAST_SHARED_BYTES = 1000
 BLOCK_CAPTURES = 3000
+#: Compressed bytes of records that one task reads.
+TASK_BYTES = 8 << 20
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURES = "key string, page_id long, record_type string, file string, offset long, length long"
 
@@ -219,7 +221,10 @@ def look_up(index: DataFrame, urls: DataFrame, url_col: str = "url") -> DataFram
 
 def read_records(captures: DataFrame, payload: bool = True) -> DataFrame:
     """The records of the given captures, each read by its offset: ``page_id, record_type,
-    url, refers_to, payload_bytes, payload_digest`` and, if asked for, the ``payload``."""
+    url, refers_to, payload_bytes, payload_digest`` and, if asked for, the ``payload``.
+
+    The captures are stored first. They are small, but the records behind them are not, so the
+    number of tasks follows from the records' lengths. A capture given twice is read twice."""
     ship_package(captures.sparkSession)
     schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("url", pa.string()), ("refers_to", pa.int64()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), *[("payload", pa.binary())] * payload])
@@ -243,5 +248,7 @@ def read_records(captures: DataFrame, payload: bool = True) -> DataFrame:
         if file is not None:
             file.close()
 
-    return (captures.select("file", "offset", "length").repartitionByRange("file", "offset")
+    wanted = stored(captures.select("file", "offset", "length"), "wanted-captures")
+    tasks = (wanted.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    return (wanted.repartitionByRange(tasks, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(read, ddl))
