@@ -37,17 +37,27 @@ def words_of(text: str | None) -> list[str]:
 
 
 def run_hashes(numbers: np.ndarray, length: int) -> np.ndarray:
-    """The distinct 64-bit hashes of all runs of ``length`` word numbers, in ascending order."""
+    """The distinct 64-bit hashes of all runs of ``length`` word numbers, in ascending order.
+    Runs with a negative number, an unknown word, are left out."""
     n = len(numbers) - length + 1
     if length < 1 or n < 1:
         return np.empty(0, np.uint64)
-    out = np.zeros(n, np.uint64)
+    unknown = np.cumsum(np.append(0, numbers < 0))
+    starts = np.flatnonzero(unknown[length:] == unknown[:n])
+    out = np.zeros(len(starts), np.uint64)
     for k in range(length):
-        out = (out ^ (numbers[k:k + n].astype(np.uint64) + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+        out = (out ^ (numbers[starts + k].astype(np.uint64) + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(32)
     return np.unique(out)
 
 
+def _share(runs: np.ndarray, own: np.ndarray) -> float:
+    """The share of ``runs`` that stand in ``own``, which is in ascending order."""
+    if not len(own):
+        return 0.0
+    return float((own[np.minimum(np.searchsorted(own, runs), len(own) - 1)] == runs).mean())
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """``starts[0]`` to ``ends[0]`` (without), then the next range, and so on, in one array."""
     sizes = ends - starts
@@ -133,7 +143,7 @@ class ItemIndex:
         candidates = self.search(set(words), threshold)
         if not candidates:
             return []
-        numbers = np.array([self.words.get(w, len(self.words)) for w in words], np.int64)
+        numbers = np.array([self.words.get(w, -1) for w in words], np.int64)
         own: dict[int, np.ndarray] = {}  # the text's runs by their length
         out = []
         for position, score in candidates:
@@ -142,7 +152,7 @@ class ItemIndex:
                 n, runs = self.run_lengths[part], self.hashes[self.hashes_at[part]:self.hashes_at[part + 1]]
                 if n and n not in own:
                     own[n] = run_hashes(numbers, n)
-                shares.append(float(np.isin(runs, own[n]).mean()) if n else 1.0)
+                shares.append(_share(runs, own[n]) if n else 1.0)
             if min(shares) >= overlap:
                 out.append((self.items[position], score, *shares))
         return out
