@@ -7,6 +7,9 @@ Python per row: every expression compiles into whole-stage code.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,3 +89,29 @@ def level_field(value: Column) -> Column:
     upper-cased; NULL when the line has none."""
     word = F.regexp_extract(value, _LEVEL_PATTERN, 1)
     return F.when(word != "", F.upper(word))
+
+
+# Wider shapes, for lines that other writers or locales produced: any Unicode digit or white
+# space, letters in either case, 'T' or slashes in a time, JSON-like labels, decimal commas.
+_SPACE = r"\p{IsWhite_Space}"
+WIDE_TIMESTAMP_PATTERN = (r"(\p{Nd}{4}[-/]\p{Nd}{1,2}[-/]\p{Nd}{1,2}[Tt" + _SPACE
+                          + r"]\p{Nd}{1,2}:\p{Nd}{1,2}:\p{Nd}{1,2})")
+WIDE_SENSOR_PATTERN = r'(?i)sensor[\[":' + _SPACE + r"]+(\p{Nd}+)"
+WIDE_MEASUREMENT_PATTERN = r'(?i)%s[":' + _SPACE + r"]+(-?\p{Nd}+(?:[.,]\p{Nd}+)?)"
+
+
+def _ascii_digits(token: Column) -> Column:
+    """Every Unicode decimal digit as 0-9."""
+    digits = [c for c in map(chr, range(0x80, sys.maxunicode)) if unicodedata.category(c) == "Nd"]
+    return F.translate(token, "".join(digits), "".join(str(unicodedata.decimal(c)) for c in digits))
+
+
+def wide_fields(value: Column) -> dict[str, Column]:
+    """The four typed fields of a line by the wider shapes; NULL where the first place that
+    has the shape holds an impossible value."""
+    time = _ascii_digits(extract_token(value, WIDE_TIMESTAMP_PATTERN))
+    time = F.regexp_replace(F.translate(time, "/", "-"), "[Tt" + _SPACE + "]", " ")
+    sensor = _ascii_digits(extract_token(value, WIDE_SENSOR_PATTERN))
+    numbers = {n: number_from_token(F.translate(_ascii_digits(extract_token(value, WIDE_MEASUREMENT_PATTERN % n)), ",", "."))
+               for n in ("temperature", "vibration")}
+    return {"event_timestamp": timestamp_from_token(time), "sensor_id": sensor_from_token(sensor), **numbers}

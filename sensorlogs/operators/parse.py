@@ -59,3 +59,14 @@ def parse_lines(lines: DataFrame, patterns: Mapping[str, str] | None = None,
         grammar.number_from_token(grammar.extract_token(value, pats["temperature_token"])).alias("temperature"),
         grammar.number_from_token(grammar.extract_token(value, pats["vibration_token"])).alias("vibration"),
     )
+
+
+def recover_missed_fields(lines: DataFrame, keep: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """Lines of which the wider shapes recover a field that :func:`parse_lines` misses, with
+    all four fields. Fields that it finds stay as they are; a null line has nothing to recover."""
+    fields = ["event_timestamp", "sensor_id", "temperature", "vibration"]
+    parsed = parse_lines(lines, keep=[*_present(lines, keep), "value"])
+    wide = grammar.wide_fields(F.col("value"))
+    found = parsed.select("*", F.struct(*[F.when(F.col(f).isNull(), wide[f]).alias(f) for f in fields]).alias("_wide"))
+    gained = F.coalesce(*[F.col(f"_wide.{f}").cast("string") for f in fields]).isNotNull()
+    return found.where(gained).select(*_present(lines, keep), *[F.coalesce(f, f"_wide.{f}").alias(f) for f in fields])

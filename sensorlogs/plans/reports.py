@@ -18,6 +18,7 @@ from sensorlogs.operators import (arrivals, failures, quality, sampling, search,
 from sensorlogs.operators.enrich import sensor_lookup
 from sensorlogs.operators.graph import shared_sensor_components as _components
 from sensorlogs.operators.parse import extract_tokens, parse_lines
+from sensorlogs.operators.parse import recover_missed_fields as _recovered
 from sensorlogs.plans.batch import equipment_log
 from sensorlogs.plans.readings import enriched_readings, lookup, parsed_lines
 from sensorlogs.session import work_dir
@@ -60,6 +61,12 @@ def salvage_failed_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return equipment_log(salvaged_lines(t.log_blobs), t.equipment_sensors, t.equipment, carry=("name", "line_no"))
 
 
+def recover_missed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times, sensors and measurements that a wider grammar wins back from lines that were
+    understood only in part."""
+    return _recovered(_t(spark, tables_dir).log_lines)
+
+
 def log_line_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The formats of the raw lines and how well each one parses."""
     return quality.log_line_formats(_t(spark, tables_dir).log_lines)
