@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -167,7 +168,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
     ``threshold`` is the share of an item's BM25 weight that a text must reach to be
     verified; it lies well below what an overlap of 0.8 leaves. Items without words match
     nothing, texts without words neither; repeated rows on either side give repeated matches."""
-    spark = docs.sparkSession
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    found = [texts.select("doc_id", F.explode(_matches(index, threshold, overlap)("text")).alias("_m")).select("doc_id", "_m.*")
+             for index in _indexes(items, answer_col, index_bytes)]
+    return reduce(DataFrame.union, found)
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8, text_col: str = "text",
+                  answer_col: str | None = None, index_bytes: int = INDEX_BYTES) -> DataFrame:
+    """The rows of ``docs`` whose texts contain no item, by the measure of :func:`find_leaks`.
+    Each row is judged where it lies, without a join; null and empty texts stay."""
+    for index in _indexes(items, answer_col, index_bytes):
+        docs = docs.where(F.size(_matches(index, threshold, overlap)(F.col(text_col))) == 0)
+    return docs
+
+
+def _indexes(items: DataFrame, answer_col: str | None, index_bytes: int) -> Iterator:
+    """Broadcast indexes that together hold all items, each of about ``index_bytes`` of them."""
+    spark = items.sparkSession
     ship_package(spark)
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     rows = items.select(F.col("item_id").cast("long"), F.col("text"), answer.alias("answer"))
@@ -179,18 +197,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
         n, mean = words.agg(F.count(F.lit(1)), F.avg("n_words")).first()
         each = words.select("part", F.explode("words").alias("word"))
         frequencies = stored(each.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "benchmark-word-frequencies")
-    out = None
     for part in range(parts):
         own = rows.where(F.col("part") == part).collect()
         whole = None
         if parts > 1:
             here = each.where(F.col("part") == part).select("word").distinct()
             whole = n, mean, dict(map(tuple, frequencies.join(here, "word", "left_semi").select("word", "n").collect()))
-        index = spark.sparkContext.broadcast(
+        yield spark.sparkContext.broadcast(
             ItemIndex(((r.item_id, *question_and_answer(r.text, r.answer)) for r in own), whole=whole))
-        found = _search(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), index, threshold, overlap)
-        out = found if out is None else out.union(found)
-    return out
 
 
 def _item_words(items: DataFrame) -> DataFrame:
@@ -205,7 +219,8 @@ def _item_words(items: DataFrame) -> DataFrame:
     return items.select("part", found("text", "answer").alias("_w")).select("part", "_w.*").where("n_words > 0")
 
 
-def _search(docs: DataFrame, index, threshold: float, overlap: float) -> DataFrame:
+def _matches(index, threshold: float, overlap: float):
+    """A function of a text column: the items that each text contains."""
     @F.arrow_udf("array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>")
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()),
@@ -215,4 +230,4 @@ def _search(docs: DataFrame, index, threshold: float, overlap: float) -> DataFra
             yield pa.array([[dict(zip(names, m)) for m in index.value.matches(t.as_py() or "", threshold, overlap)]
                             for t in texts], kind)
 
-    return docs.select("doc_id", F.explode(leaks("text")).alias("_m")).select("doc_id", "_m.*")
+    return leaks

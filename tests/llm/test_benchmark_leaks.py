@@ -65,6 +65,8 @@ def test_leaks(spark):
     for size in (leaks.INDEX_BYTES, 1000):
         rows = leaks.find_leaks(frame(spark, texts), items, index_bytes=size).collect()
         assert sorted((r.doc_id, r.item_id) for r in rows) == [(n, 5), (n + 2, 3), (n + 2, 9)]
+        kept = leaks.without_leaks(frame(spark, texts), items, index_bytes=size).collect()
+        assert sorted(r.doc_id for r in kept) == [i for i in range(len(texts)) if i not in (n, n + 2)]
         assert all(min(r.score, r.question_overlap, r.answer_overlap) > 0.99 for r in rows)
     assert leaks.find_leaks(frame(spark, texts), items.limit(0)).count() == 0
 
