@@ -55,12 +55,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leaves out documents that contain an item of the benchmark. Texts are told apart by
-    their hash, so equal ones go together; null texts contain nothing and stay."""
-    texts = docs.select(F.sha2("text", 256).alias("hash"), "text")
-    leaks = benchmark_leaks.find_leaks(texts, Tables(spark, tables_dir).read("benchmark"), id_col="hash")
-    leaking = stored(leaks.select(F.col("doc_id").alias("_hash")).distinct(), "leaking-texts")
-    return docs.join(leaking, F.sha2(docs["text"], 256) == leaking["_hash"], "left_anti")
+    """Leaves out documents that contain an item of the benchmark. Equal texts go or stay
+    together, whatever their ids; null texts contain nothing and stay."""
+    return benchmark_leaks.without_leaks(docs, Tables(spark, tables_dir).read("benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
