@@ -40,12 +40,28 @@ def enrich_as_of(readings: DataFrame, exports: DataFrame, equipment: DataFrame)
     return joined.select(*EQUIPMENT_LOG_COLUMNS, utc_date(F.col("event_timestamp")).alias("event_date"), "exported_at")
 
 
+def export_pair(exports: DataFrame, before: dt.datetime | None, after: dt.datetime | None) -> list[Column]:
+    """The times of two exports; the earliest and the latest where none is given."""
+    times = export_times(exports) or [None]
+    return [F.timestamp_micros(F.lit(t).cast("long")) if at is None else F.lit(at)
+            for at, t in ((before, times[0]), (after, times[-1]))]
+
+
+def lookup_changes(before: DataFrame, after: DataFrame, equipment: DataFrame) -> DataFrame:
+    """The rows by which the sensor lookup differs between two wiring lists. ``copies`` is how
+    many more the later one has; repeated wiring rows and equipment records multiply."""
+    sides = [w.where("sensor_id is not null").select("equipment_id", "sensor_id", F.lit(n).cast("long").alias("copies"))
+             for w, n in ((before, -1), (after, 1))]
+    wired = sides[0].unionAll(sides[1]).groupBy("equipment_id", "sensor_id").agg(F.sum("copies").alias("copies"))
+    records = equipment.groupBy("equipment_id", "code", "group_name").agg(F.count(F.lit(1)).alias("records"))
+    return wired.where("copies != 0").join(records, "equipment_id").select(
+        "equipment_id", "code", "group_name", "sensor_id", (F.col("copies") * F.col("records")).alias("copies"))
+
+
 def lookup_drift(exports: DataFrame, before: dt.datetime | None = None, after: dt.datetime | None = None) -> DataFrame:
     """Per sensor its machines in two exports (by default the earliest and the latest), and
     whether they differ. A sensor that one of them lacks has changed."""
-    times = export_times(exports) or [None]
-    moments = [F.timestamp_micros(F.lit(t).cast("long")) if at is None else F.lit(at)
-               for at, t in ((before, times[0]), (after, times[-1]))]
+    moments = export_pair(exports, before, after)
     both = exports.where("sensor_id is not null").where(F.col("exported_at").isin(*moments))
     # Repeats go before the machines of a sensor are gathered, so its list is no longer than needed.
     pairs = both.select("sensor_id", "equipment_id", "exported_at").distinct()

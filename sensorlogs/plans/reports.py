@@ -167,6 +167,11 @@ def failure_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.failure_events(loaded_readings(spark, tables_dir))
 
 
+def failure_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per failure the sensors that were furthest from what they usually show."""
+    return failures.failure_suspects(loaded_readings(spark, tables_dir))
+
+
 def failure_counts_by_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failures per machine with first and last failure and failure days."""
     return failures.failure_counts_by_equipment(loaded_readings(spark, tables_dir))

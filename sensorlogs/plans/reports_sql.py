@@ -98,6 +98,31 @@ SELECT equipment_id, event_timestamp, count(*) AS readings, count(DISTINCT senso
 FROM enriched WHERE event_timestamp IS NOT NULL GROUP BY 1, 2
 """
 
+FAILURE_SUSPECTS = "WITH " + ENRICHED_CTE + """
+, peaks AS (
+  SELECT equipment_id, event_timestamp, sensor_id, max(temperature) AS t, max(abs(vibration)) AS v
+  FROM enriched WHERE event_timestamp IS NOT NULL GROUP BY ALL
+), known AS (
+  SELECT *, avg(t) OVER earlier AS ut, avg(v) OVER earlier AS uv FROM peaks
+  WINDOW earlier AS (PARTITION BY equipment_id, sensor_id ORDER BY event_timestamp
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY equipment_id, event_timestamp
+                               ORDER BY round(abs(t - ut), 6) DESC NULLS LAST, sensor_id) AS by_t,
+         row_number() OVER (PARTITION BY equipment_id, event_timestamp
+                            ORDER BY round(abs(v - uv), 6) DESC NULLS LAST, sensor_id) AS by_v
+  FROM known
+)
+SELECT equipment_id, event_timestamp,
+       max(sensor_id) FILTER (WHERE by_t = 1 AND t - ut IS NOT NULL) AS temperature_sensor,
+       max(t) FILTER (WHERE by_t = 1 AND t - ut IS NOT NULL) AS temperature,
+       max(ut) FILTER (WHERE by_t = 1 AND t - ut IS NOT NULL) AS usual_temperature,
+       max(sensor_id) FILTER (WHERE by_v = 1 AND v - uv IS NOT NULL) AS vibration_sensor,
+       max(v) FILTER (WHERE by_v = 1 AND v - uv IS NOT NULL) AS vibration,
+       max(uv) FILTER (WHERE by_v = 1 AND v - uv IS NOT NULL) AS usual_vibration
+FROM ranked GROUP BY 1, 2
+"""
+
 FAILURE_COUNTS_BY_EQUIPMENT = "WITH " + ENRICHED_CTE + """
 SELECT equipment_id, count(*) AS failures, min(event_timestamp) AS first_failure,
        max(event_timestamp) AS last_failure,
@@ -575,6 +600,18 @@ WITH ends AS (SELECT min(exported_at) AS a, max(exported_at) AS b FROM wiring_ex
 SELECT *, equipment_before <> equipment_after AS changed FROM sides
 """
 
+REWIRING_PATCH = "WITH " + PARSED_LINES_CTE + """
+, ends AS (SELECT min(exported_at) AS a, max(exported_at) AS b FROM wiring_exports), versions AS (
+  SELECT e.equipment_id, e.code, e.group_name, w.sensor_id, p.event_timestamp, p.temperature, p.vibration,
+         CAST(p.event_timestamp AS DATE) AS event_date,
+         CAST(w.exported_at = b AS INTEGER) - CAST(w.exported_at = a AS INTEGER) AS side
+  FROM wiring_exports w CROSS JOIN ends JOIN equipment e USING (equipment_id) JOIN parsed p ON p.sensor_id = w.sensor_id
+)
+SELECT equipment_id, code, group_name, sensor_id, event_timestamp, temperature, vibration, event_date,
+       CAST(sum(side) AS BIGINT) AS copies
+FROM versions GROUP BY ALL HAVING sum(side) <> 0
+"""
+
 WIRING_HISTORY = """
 WITH times AS (
   SELECT t, lag(t) OVER (ORDER BY t) AS earlier FROM (SELECT DISTINCT exported_at AS t FROM wiring_exports)

@@ -17,6 +17,7 @@ CASES = {
     "daily_group_stats": S.DAILY_GROUP_STATS,
     "equipment_daily_stats": S.EQUIPMENT_DAILY_STATS,
     "failure_events": S.FAILURE_EVENTS,
+    "failure_suspects": S.FAILURE_SUSPECTS,
     "failure_counts_by_equipment": S.FAILURE_COUNTS_BY_EQUIPMENT,
     "top_failing_equipment": S.TOP_FAILING_EQUIPMENT,
     "time_between_failures": S.TIME_BETWEEN_FAILURES,
