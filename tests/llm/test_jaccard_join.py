@@ -77,3 +77,11 @@ def test_spanning_links_connect_what_all_links_connect():
     linked = np.zeros((5, 4), bool)
     linked[[0, 0, 1, 1, 2, 4], [0, 1, 1, 0, 2, 2]] = True
     assert sorted(jaccard_join.spanning(linked)) == [(0, 0), (0, 1), (1, 0), (2, 2), (4, 2)]
+
+
+def test_frequent_grams_are_counted_over_all_texts(spark):
+    """Here in 30 of 30,000 texts, of which a part would show too few."""
+    texts = [(f"t{i} u{i} v{i} w{i} x{i}" + (" one two three four five" if i % 1000 == 0 else ""),) for i in range(30_000)]
+    bins = jaccard_join.frequent_grams(spark.createDataFrame(texts, "text string"), 5)
+    assert bins[jaccard_join.grams("one two three four five") % np.uint64(jaccard_join.BINS)].tolist() == [4]
+    assert np.count_nonzero(bins) < 10
