@@ -85,3 +85,12 @@ def test_frequent_grams_are_counted_over_all_texts(spark):
     bins = jaccard_join.frequent_grams(spark.createDataFrame(texts, "text string"), 5)
     assert bins[jaccard_join.grams("one two three four five") % np.uint64(jaccard_join.BINS)].tolist() == [4]
     assert np.count_nonzero(bins) < 10
+
+
+def test_texts_without_a_partner_are_left_out_before_they_move(spark):
+    texts = spark.range(20_000).selectExpr("id", "xxhash64(id) as text_hash")
+    wanted = texts.where("id % 100 = 0")
+    marked = jaccard_join._marked(texts, wanted)
+    assert marked.join(wanted, "id", "left_semi").count() == 200
+    assert marked.count() < 250
+    assert "Exchange hashpartitioning(text_hash" not in marked._jdf.queryExecution().toString()
