@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +24,18 @@ ALERT_SCHEMA = "equipment_id bigint, sensor_id bigint, alert_us bigint, temperat
 
 
 def _chain(min_gap_us: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        times, temps = pdf["t"].to_numpy(), pdf["temperature"].to_numpy()
-        keep, last = [], None
-        for i, t in enumerate(times):
-            if last is None or t >= last + min_gap_us:
-                keep.append(i)
-                last = t
-        return pd.DataFrame({"equipment_id": np.full(len(keep), pdf["equipment_id"].iloc[0], dtype="int64"),
-                             "sensor_id": np.full(len(keep), pdf["sensor_id"].iloc[0], dtype="int64"),
-                             "alert_us": times[keep].astype("int64"),
-                             "temperature": temps[keep].astype("float64")})
-    return run
+    """Keeps the alerts of rows sorted by run and time, any number of runs to a task."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, last = None, 0
+        for batch in batches:
+            keep = []
+            times = batch["alert_us"].to_pylist()
+            for i, key in enumerate(zip(*(batch[c].to_pylist() for c in (*KEYS, "_run")))):
+                if key != run or times[i] >= last + min_gap_us:
+                    keep.append(i)
+                    run, last = key, times[i]
+            yield batch.take(pa.array(keep, pa.int64())).select([*KEYS, "alert_us", "temperature"])
+    return scan
 
 
 def alerts_from_candidates(candidates: DataFrame, min_gap_seconds: int) -> DataFrame:
@@ -53,8 +51,9 @@ def alerts_from_candidates(candidates: DataFrame, min_gap_seconds: int) -> DataF
     runs = with_session_start(buckets, KEYS, "_start", "_end", 0, "_run")
     ship_package(candidates.sparkSession)
     return (c.join(runs.select(*KEYS, "_b", "_run"), [*KEYS, "_b"])
-            .select(*KEYS, "_run", "t", "temperature")
-            .groupBy(*KEYS, "_run").applyInPandas(_chain(gap_us), ALERT_SCHEMA))
+            .select(*KEYS, "_run", F.col("t").alias("alert_us"), "temperature")
+            .repartition(*KEYS, "_run").sortWithinPartitions(*KEYS, "_run", "alert_us")
+            .mapInArrow(_chain(gap_us), ALERT_SCHEMA))
 
 
 def temperature_alerts(readings: DataFrame, threshold: float, min_gap_seconds: int) -> DataFrame:
