@@ -80,6 +80,24 @@ def test_stratified_sample_has_exact_sizes_and_is_repeatable(spark):
     assert not (Counter(map(tuple, s1.collect())) - Counter(rows))
 
 
+def test_components_read_fewer_edges_in_each_round(spark, monkeypatch):
+    from sensorlogs.operators import graph
+    written, keep = [], graph.stored
+
+    def stored(df, name):
+        out = keep(df, name)
+        written.extend([out.count()] if name == "component-edges" else [])
+        return out
+
+    monkeypatch.setattr(graph, "stored", stored)
+    order = random.Random(4).sample(range(1000), 1000)
+    pairs = list(zip(order, order[1:]))
+    edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src long, dst long")
+    got = graph.connected_components(spark.range(1001).toDF("node"), edges)
+    assert {tuple(r) for r in got.collect()} == {(n, 0) for n in range(1000)} | {(1000, 1000)}
+    assert written[0] == 1998 and written[-1] == 0 and sum(written) < 2 * written[0]
+
+
 def test_components_match_union_find(spark):
     rnd = random.Random(4)
     wiring = [(rnd.randint(1, 60), rnd.randint(1, 150)) for _ in range(220)]
