@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlogs.functions.calendar import utc_date
 from sensorlogs.operators.arrivals import FAILED, PROCESSED
-from sensorlogs.plans.batch import OUTPUT_COLUMNS, equipment_log
+from sensorlogs.operators.parse import parse_lines
+from sensorlogs.plans.batch import OUTPUT_COLUMNS, equipment_log_of_readings
 from sensorlogs.plans.ingest import write_batch
 from sensorlogs.session import work_dir
 from sensorlogs.sources.files import make_folder, path_exists, run, write_named_bytes
@@ -54,8 +55,11 @@ def load_batch(spark: SparkSession, files: DataFrame, ingest_id: str, inbox: Inb
     recorded = f"{inbox.outcomes}/ingest_id={ingest_id}"
     if not path_exists(f"{recorded}/_SUCCESS"):
         files = stored(files.select("name", "size"), "inbox-batch")
-        rows = equipment_log(read_lines(files, inbox.folder), read_sensor_map(spark, inbox.equipment_sensors),
-                             read_equipment(spark, inbox.equipment), carry=("name",))
+        # Spark takes lines read in Python tasks to be as small as the list of files, and would
+        # broadcast them all. Stored, they are joined by their real size.
+        readings = stored(parse_lines(read_lines(files, inbox.folder), keep=("name",)), "inbox-readings")
+        rows = equipment_log_of_readings(readings, read_sensor_map(spark, inbox.equipment_sensors),
+                                         read_equipment(spark, inbox.equipment), carry=("name",))
         write_batch(rows, inbox.data, ingest_id, ["event_date"])
         status = F.when(F.col("readable"), PROCESSED).otherwise(FAILED)
         (with_readable(files, inbox.folder).select("name", status.alias("status"), utc_date(F.current_timestamp()).alias("ds"))

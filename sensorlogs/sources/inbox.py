@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -90,7 +91,7 @@ def read_lines(files: DataFrame, root: str) -> DataFrame:
                         lines = gzip_text_lines(content) if is_decodable(content) else iter(())
                     else:
                         lines = range_lines(file, start, start + RANGE)
-                    while some := [line for line, _ in zip(lines, range(ROWS))]:
+                    while some := list(islice(lines, ROWS)):
                         yield pa.RecordBatch.from_arrays([pa.array([name] * len(some)), pa.array(some)], ["name", "value"])
 
     parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))

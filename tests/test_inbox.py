@@ -79,6 +79,23 @@ def test_a_repeated_batch_adds_nothing_and_moves_the_rest(spark, inbox, monkeypa
     assert list_files(inbox.folder) == []
 
 
+def test_lines_of_few_files_are_not_broadcast(spark, inbox, monkeypatch):
+    """However short the list of files, their lines may be many."""
+    land(inbox, "long.log", "".join(LINE.format(1 + n % 2) for n in range(50_000)))
+    files = spark.createDataFrame(list_files(inbox.folder), "name string, size long, modified long")
+    plans, write = [], jobs.write_batch
+
+    def watched(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *args)
+
+    monkeypatch.setattr(jobs, "write_batch", watched)
+    jobs.load_batch(spark, files, "000000000000", inbox)
+    assert len(by_file(spark, inbox)["long.log"]) == 50_000
+    # The lookup is the left side of the join, the lines are the right one.
+    assert "BuildLeft" in plans[0] and "BuildRight" not in plans[0]
+
+
 def test_a_file_is_handed_out_once_also_after_a_restart(scratch):
     os.makedirs(f"{scratch}/in")
     put = lambda name: open(f"{scratch}/in/{name}", "w").close()
