@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlogs.functions import grammar
 from sensorlogs.functions.calendar import utc_date
+from sensorlogs.operators.spread import SPREAD, spread_by
 
 
 def sensor_fanout(lookup: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     """Distinct enriched rows (NULLs equal) with their number of copies."""
     cols = ["equipment_id", "code", "group_name", "sensor_id", "event_timestamp",
             "temperature", "vibration"]
-    return (readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return (spread_by(readings.select(*cols), cols).groupBy(SPREAD, *cols).agg(F.count(F.lit(1)).alias("copies"))
             .withColumn("event_date", utc_date(F.col("event_timestamp")))
             .select(*cols, "event_date", "copies"))
 

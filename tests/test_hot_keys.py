@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlogs.operators import quality, sensors
+from sensorlogs.operators.enrich import enrich
 from sensorlogs.plans import models
 
 LINES = 20_000
@@ -50,3 +51,19 @@ def test_scores_of_one_busy_sensor_come_from_many_tasks(spark, shuffled_joins):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sum(sizes) == LINES and max(sizes) < 0.6 * LINES
+
+
+def enriched_busy_sensor(spark):
+    lookup = spark.createDataFrame([(5, "0A", "kiln", 1)], "equipment_id long, code string, group_name string, sensor_id long")
+    return enrich(busy_sensor(spark).withColumn("line_no", F.col("vibration").cast("int")), lookup, ("line_no",))
+
+
+def largest_task(df) -> tuple[int, int]:
+    """Rows in all, and of the task that gives most."""
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    return sum(sizes), max(sizes)
+
+
+def test_readings_of_one_busy_sensor_are_deduplicated_in_many_tasks(spark, shuffled_joins):
+    rows, most = largest_task(quality.dedupe_readings(enriched_busy_sensor(spark)))
+    assert rows == LINES and most < 0.6 * LINES
