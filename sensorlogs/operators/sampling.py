@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlogs.operators.spread import SPREAD, spread_by
+
 BUCKET_BITS = 12
 
 
@@ -23,9 +25,9 @@ def stratified_sample(df: DataFrame, group: str, fraction: float, seed: int,
     """Exactly ``ceil(fraction * m)`` rows of each ``group`` value (NULL is a group),
     drawn uniformly without replacement. Rows equal on ``identity`` are numbered, so each
     is drawn on its own."""
-    copy = F.row_number().over(Window.partitionBy(*identity).orderBy(F.lit(0)))
-    keyed = df.withColumn("_copy", copy)
-    keyed = keyed.withColumn("_key", F.xxhash64(F.lit(int(seed)), "_copy", *identity)).drop("_copy")
+    copy = F.row_number().over(Window.partitionBy(SPREAD, *identity).orderBy(F.lit(0)))
+    keyed = spread_by(df, identity).withColumn("_copy", copy)
+    keyed = keyed.withColumn("_key", F.xxhash64(F.lit(int(seed)), "_copy", *identity)).drop("_copy", SPREAD)
     keyed = keyed.withColumn(
         "_bucket", F.shiftright(F.col("_key"), 64 - BUCKET_BITS) + (1 << (BUCKET_BITS - 1)))
     g = F.col(group)

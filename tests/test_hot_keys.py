@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlogs.operators import quality, sensors
+from sensorlogs.operators import quality, sampling, sensors
 from sensorlogs.operators.enrich import enrich
 from sensorlogs.plans import models
 
@@ -67,3 +67,9 @@ def largest_task(df) -> tuple[int, int]:
 def test_readings_of_one_busy_sensor_are_deduplicated_in_many_tasks(spark, shuffled_joins):
     rows, most = largest_task(quality.dedupe_readings(enriched_busy_sensor(spark)))
     assert rows == LINES and most < 0.6 * LINES
+
+
+def test_readings_of_one_busy_sensor_are_sampled_in_many_tasks(spark):
+    together = busy_sensor(spark).repartition(4, "sensor_id")
+    rows, most = largest_task(sampling.stratified_sample(together, "equipment_id", 0.5, 1, ["sensor_id", "vibration"]))
+    assert rows == LINES / 2 and most < 0.6 * rows
